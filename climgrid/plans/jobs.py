@@ -14,15 +14,18 @@ from pyspark.sql import functions as F
 from ..functions import columns as C
 from ..functions import provenance as PV
 from ..operators import audits as A
+from ..operators import ensemble as EN
 from ..operators import gapfill as G
 from ..operators import grid as GR
 from ..operators import indicators as I
 from ..operators import periods as P
 from ..operators import regions as R
 from ..operators.current import current_grid
+from ..sources import catalog as CAT
 from ..sources import tables as T
 from . import clean as CL
 from . import climatology as CM
+from . import scenarios as SC
 
 ANNUAL = I.ANNUAL_KEY
 SCENARIO = ("rcp", "model", "member")
@@ -363,3 +366,173 @@ def weights_scan(spark: SparkSession, root: str) -> DataFrame:
 def baseline_scan(spark: SparkSession, root: str) -> DataFrame:
     """The baseline fields exactly as stored."""
     return T.baseline_grid(spark, root)
+
+
+# ------------------------------------------------------------ catalog, audits
+
+def catalog_dedupe(spark: SparkSession, root: str) -> DataFrame:
+    """One current catalog entry per delivered path."""
+    return CAT.catalog_dedupe(T.file_catalog(spark, root))
+
+
+def templated_scan(spark: SparkSession, root: str) -> DataFrame:
+    """The files each scenario-period must read, per period year."""
+    return CAT.templated_scan(T.file_catalog(spark, root), T.period_defs(spark, root))
+
+
+def catalog_grid_reconcile(spark: SparkSession, root: str) -> DataFrame:
+    """Catalog paths against grid source files, with declared and seen variables."""
+    return A.catalog_grid_reconcile(T.file_catalog(spark, root), T.daily_grid(spark, root))
+
+
+def calendar_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Each model's calendar as seen in the grid and as declared in the catalog."""
+    return A.calendar_audit(T.daily_grid(spark, root), T.file_catalog(spark, root))
+
+
+def grid_completeness(spark: SparkSession, root: str) -> DataFrame:
+    """Density and missing values of every file-year."""
+    return A.grid_completeness(T.daily_grid(spark, root))
+
+
+def duplicate_rows_report(spark: SparkSession, root: str) -> DataFrame:
+    """Exact repeats and conflicting keys per file-year."""
+    return A.duplicate_rows_report(T.daily_grid(spark, root))
+
+
+def late_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    """Rows that arrived more than a day after their file's first row."""
+    return A.late_arrivals(T.daily_grid(spark, root))
+
+
+def quarantine_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Delivered rows failing validation, with the first failed rule."""
+    checked = CL.validation_reason(T.daily_grid(spark, root))
+    return checked.filter(F.col("reason").isNotNull()).select(
+        "rcp", "model", "member", "year", "day", "lat", "lon", "source_file", "ingested_at",
+        "reason")
+
+
+def hole_statistics(spark: SparkSession, root: str) -> DataFrame:
+    """Missing values, holes, patches and unfilled holes per file-year and variable."""
+    cur = GR.mask_invalid(current_grid(T.daily_grid(spark, root)))
+    holes = G.find_holes(cur)
+    patches = G.label_patches(holes)
+    donors = G.patch_donors(G.patch_bounds(patches), cur)
+    fills = G.interpolate_patches(patches, donors)
+    return A.hole_statistics(cur, patches, fills)
+
+
+# ----------------------------------------------------------------- scenarios
+
+def _jobs(spark, root):
+    scen = T.daily_grid(spark, root).select("model", "member").distinct()
+    return SC.scenario_product(scen, T.period_defs(spark, root))
+
+
+def scenario_product(spark: SparkSession, root: str) -> DataFrame:
+    """Every job of the product axes."""
+    return _jobs(spark, root)
+
+
+def render_path(spark: SparkSession, root: str) -> DataFrame:
+    """Each job's output path and input template."""
+    return SC.render_paths(_jobs(spark, root))
+
+
+def provenance(spark: SparkSession, root: str) -> DataFrame:
+    """Each job's metadata map."""
+    return SC.job_provenance(_jobs(spark, root))
+
+
+def input_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Expected and present yearly inputs of every variable and scenario-period."""
+    raw = T.daily_grid(spark, root)
+    scen = SC.scenarios_of(raw, T.file_catalog(spark, root))
+    return SC.input_audit(scen, T.period_defs(spark, root), P.present_years(raw)).select(
+        "variable", "rcp", "pername", "model", "member", "n_expected", "n_present",
+        "missing_years", "complete")
+
+
+def scenario_sweep(spark: SparkSession, root: str) -> DataFrame:
+    """Every job of the product axes, regional and gridded, in one run."""
+    return SC.scenario_sweep(T.daily_grid(spark, root), T.period_defs(spark, root),
+                             T.segment_weights(spark, root))
+
+
+# ------------------------------------------------------------------ patterns
+
+def pattern_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Current pattern rows, masked and on the -180..180 longitude convention."""
+    from ..operators.current import current_pattern
+    cur = GR.mask_invalid(current_pattern(T.pattern_grid(spark, root)), ["tas"])
+    return cur.withColumn("lon", C.standardize_longitude("lon")).select(
+        "rcp", "model", "season", "year", "day", "lat", "lon", "tas", "source_file")
+
+
+def _pattern_plus_baseline(spark, root, periods=None):
+    periods = T.period_defs(spark, root) if periods is None else periods
+    pm = CM.pattern_period_grid(T.pattern_grid(spark, root), periods)
+    return P.add_baseline(pm, T.baseline_grid(spark, root), T.pattern_pairs(spark, root))
+
+
+def add_baseline(spark: SparkSession, root: str) -> DataFrame:
+    """Period-mean pattern plus its paired baseline, per cell and season."""
+    return _pattern_plus_baseline(spark, root).select(
+        "rcp", "model", "baseline_model", "pername", "season", "lat", "lon", "value")
+
+
+def _pattern_regions(spark, root, levels, periods=None, seasons=None):
+    pb = _pattern_plus_baseline(spark, root, periods)
+    if seasons is not None:
+        pb = pb.filter(F.col("season").isin(list(seasons)))
+    cells = T.pattern_grid(spark, root).select(
+        "lat", C.standardize_longitude("lon").alias("lon")).distinct()
+    wl = R.level_weights(CM.clipped_weights(T.segment_weights(spark, root), cells), levels)
+    return R.weighted_region_mean(pb, wl, ["rcp", "model", "baseline_model", "pername", "season"])
+
+
+def pattern_climatology(spark: SparkSession, root: str) -> DataFrame:
+    """Pattern-plus-baseline temperature per impact region, area-weighted."""
+    out = _pattern_regions(spark, root, REGION_LEVEL)
+    return out.select("rcp", "model", "baseline_model", "pername", "season", "region", "value")
+
+
+def product_pattern_regions(spark: SparkSession, root: str) -> DataFrame:
+    """Winter 2030 pattern-plus-baseline temperature per impact region."""
+    periods = T.period_defs(spark, root).filter(F.col("pername") == "2030")
+    out = _pattern_regions(spark, root, REGION_LEVEL, periods, ["DJF"])
+    return out.select("rcp", "model", "baseline_model", "pername", "season", "region", "value")
+
+
+def product_pattern_full(spark: SparkSession, root: str) -> DataFrame:
+    """Pattern-plus-baseline for every pair, season and rcp85 period, both levels."""
+    periods = T.period_defs(spark, root).filter(F.col("rcp") == "rcp85")
+    out = _pattern_regions(spark, root, [("hierid", "areawt"), ("ISO", "areawt")], periods)
+    return out.select("rcp", "model", "baseline_model", "pername", "season", "agglev",
+                      "region", "value")
+
+
+# ------------------------------------------------------------------ ensembles
+
+def ensemble_statistics(spark: SparkSession, root: str) -> DataFrame:
+    """Spread across models and members of each regional period result."""
+    return EN.ensemble_statistics(product_regions(spark, root))
+
+
+def ensemble_quantiles_approx(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate 10th, 50th and 90th percentiles across members."""
+    return EN.ensemble_quantiles(product_regions(spark, root))
+
+
+def regional_daily_percentiles_approx(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate 95th percentile of daily tasmax per region and file-year."""
+    raw = T.daily_grid(spark, root)
+    cleaned = CL.clean_grid(raw, variables=["tasmax"], reorder=False)
+    return EN.regional_daily_percentile(cleaned, _weights_on_grid(spark, root, raw)).select(
+        "rcp", "model", "member", "year", "hierid", "n", "p95")
+
+
+def climate_change_delta(spark: SparkSession, root: str) -> DataFrame:
+    """Regional change of every indicator against the historical period."""
+    return EN.change_from_historical(product_regions(spark, root))

@@ -36,19 +36,21 @@ def build_session(master: str | None = None, app: str = "climgrid",
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """Return the cluster's shared checkpoint folder.
+    """Return the cluster's shared work folder.
 
-    Reads ``spark.checkpoint.dir`` from the session (or the folder already
-    registered with the SparkContext).  Raises if neither is set, because a
-    local temporary folder would not survive the loss of an executor.
+    Uses ``spark.checkpoint.dir`` from the session (or the folder already
+    registered with the SparkContext).  Where neither is set, falls back to a
+    sub-folder of the session's table warehouse, which a cluster also keeps
+    on shared storage; a machine-local temporary folder is never used.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
     if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; configure a shared folder for "
-            "checkpoints and landed tables")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+        if not warehouse:
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
+        path = warehouse.rstrip("/") + "/climgrid-work"
     spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")
 

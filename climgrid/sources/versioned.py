@@ -1,0 +1,82 @@
+"""A keyed table kept current by merging batches, with a commit log.
+
+Each merged batch produces a new version folder of the table; the commit
+log (a small Parquet table appended through Spark's output committer)
+records which batch produced which version.  Readers always read the
+version named by the latest commit, so a batch is either fully visible or
+not at all, a batch applied twice is skipped, and a restarted run resumes
+after the last committed batch.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from ..operators.current import current_rows
+
+LOG_SCHEMA = T.StructType([T.StructField("batch_id", T.LongType()),
+                           T.StructField("version", T.LongType()),
+                           T.StructField("path", T.StringType())])
+
+
+class VersionedTable:
+    """A table under ``root`` holding one current row per ``key``."""
+
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, key,
+                 order=("ingested_at", "source_file"), partitions=()):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schema = schema
+        self.key = tuple(key)
+        self.order = tuple(order)
+        self.partitions = tuple(partitions)
+
+    @property
+    def log_path(self) -> str:
+        return f"{self.root}/_commits"
+
+    def commits(self) -> DataFrame:
+        try:
+            return self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path)
+        except Exception:
+            return self.spark.createDataFrame([], LOG_SCHEMA)
+
+    def last_commit(self):
+        rows = self.commits().orderBy(F.col("version").desc()).limit(1).collect()
+        return rows[0] if rows else None
+
+    def committed(self, batch_id: int) -> bool:
+        return self.commits().filter(F.col("batch_id") == batch_id).limit(1).count() > 0
+
+    def read(self) -> DataFrame:
+        """The current version (empty before the first commit)."""
+        last = self.last_commit()
+        if last is None:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(last["path"])
+
+    def merge(self, batch: DataFrame, batch_id: int) -> bool:
+        """Merge ``batch``; returns False when that batch was already committed.
+
+        A batch row replaces the stored row of its key when it is later by
+        ``order``; identical rows collapse; new keys are inserted; nothing is
+        deleted.
+        """
+        if self.committed(batch_id):
+            return False
+        last = self.last_commit()
+        version = 0 if last is None else last["version"] + 1
+        cols = self.schema.fieldNames()
+        union = self.read().select(*cols).unionByName(batch.select(*cols))
+        merged = current_rows(union, self.key, self.order)
+        path = f"{self.root}/v{version:08d}-b{batch_id}"
+        writer = merged.repartition(*self.partitions) if self.partitions else merged
+        writer = writer.write.mode("overwrite")
+        if self.partitions:
+            writer = writer.partitionBy(*self.partitions)
+        writer.parquet(path)
+        (self.spark.createDataFrame([(int(batch_id), int(version), path)], LOG_SCHEMA)
+             .coalesce(1).write.mode("append").parquet(self.log_path))
+        return True
