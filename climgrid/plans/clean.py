@@ -79,9 +79,8 @@ def ingest_daily_grid(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     measures masked and longitudes standardized; quarantined rows are every
     failing input row with its reason.
     """
-    checked = validation_reason(raw)
-    quarantine = checked.filter(F.col("reason").isNotNull())
-    ok = checked.filter(F.col("reason").isNull()).drop("reason")
-    landed = grid.mask_invalid(current_grid(ok))
+    quarantine = validation_reason(raw).filter(F.col("reason").isNotNull())
+    cur = validation_reason(current_grid(raw))
+    landed = grid.mask_invalid(cur.filter(F.col("reason").isNull()).drop("reason"))
     landed = landed.withColumn("lon", C.standardize_longitude("lon"))
     return landed, quarantine
