@@ -9,9 +9,8 @@ plus one variable.  The filler works on holes only:
 2. :func:`label_patches` - edge-connected patches of holes, labelled per
    slice in a grouped Arrow task (a group holds one slice's holes).
 3. :func:`patch_bounds` - each patch's lat/lon box, widened by one grid step.
-4. :func:`patch_donors` - valid cells inside each box: a bucketed range join
-   (boxes are expanded to grid-step buckets, cells land in one bucket each,
-   then the exact bounds are applied).
+4. :func:`patch_donors` - valid cells inside each box: boxes are expanded to
+   the cells of their file's own lat/lon axes, then equi-joined to the grid.
 5. :func:`fill_holes` - per patch, the Delaunay interpolant of its donors at
    each hole, computed in a grouped Arrow task over that patch's rows.
 
@@ -31,6 +30,7 @@ from pyspark.sql import types as T
 from ..functions import columns as C
 from ..schemas import VARIABLES
 from .batches import group_starts, map_sorted_groups
+from .dims import broadcast_if_small
 from .triangulation import delaunay_interpolate, edge_components
 
 GRID_SLICE = ("rcp", "model", "member", "year", "day")
@@ -106,33 +106,50 @@ def patch_bounds(patches: DataFrame, slice_keys=GRID_SLICE,
                  (F.max("lon") + gridsize).alias("lon_max")))
 
 
-def _bucket(c, gridsize: float):
-    return F.floor(F.col(c) / F.lit(gridsize)).cast("long") if isinstance(c, str) \
-        else F.floor(c / F.lit(gridsize)).cast("long")
+def file_keys(slice_keys) -> list[str]:
+    """The keys of a file: a slice's keys without its time step."""
+    return [k for k in slice_keys if k != "day"]
+
+
+def box_cells(bounds: DataFrame, df: DataFrame, slice_keys=GRID_SLICE) -> DataFrame:
+    """Grid cells inside each patch's box, taken from its file's own axes.
+
+    Each box is joined to its file's distinct latitudes and longitudes (at
+    most one grid axis each) and kept where the value lies in the box, bounds
+    included; the product of the two gives the box's cells.  A box crossing
+    the longitude seam therefore yields only the cells that exist.
+    """
+    fk = file_keys(slice_keys)
+    lat_axis = df.select(*fk, F.col("lat").alias("_lat")).distinct()
+    lon_axis = df.select(*fk, F.col("lon").alias("_lon")).distinct()
+    lats = (bounds.join(lat_axis, fk)
+            .filter(F.col("_lat").between(F.col("lat_min"), F.col("lat_max"))))
+    return (lats.join(lon_axis, fk)
+            .filter(F.col("_lon").between(F.col("lon_min"), F.col("lon_max")))
+            .select(*slice_keys, "variable", "patch_id", F.col("_lat").alias("lat"),
+                    F.col("_lon").alias("lon")))
 
 
 def patch_donors(bounds: DataFrame, df: DataFrame, slice_keys=GRID_SLICE,
-                 variables=VARIABLES, gridsize: float = 0.25) -> DataFrame:
+                 variables=VARIABLES) -> DataFrame:
     """Valid cells of the same slice and variable inside each patch's box.
 
-    The box is expanded to grid-step buckets and each valid cell falls into
-    exactly one bucket, so the join is an equi-join; the exact, inclusive
-    bounds are then applied.  One row per patch and donor.
+    The box cells (few: boxes surround the holes) meet the grid's valid
+    values in an equi-join.  They are broadcast only when a row count proves
+    them small; otherwise both sides are shuffled.  One row per patch and
+    donor.
     """
     key = [*slice_keys, "variable"]
-    boxes = (bounds
-             .withColumn("blat", F.explode(F.sequence(_bucket("lat_min", gridsize),
-                                                      _bucket("lat_max", gridsize))))
-             .withColumn("blon", F.explode(F.sequence(_bucket("lon_min", gridsize),
-                                                      _bucket("lon_max", gridsize)))))
-    cells = (long_values(df, slice_keys, variables)
-             .filter(F.col("value").isNotNull())
-             .withColumn("blat", _bucket("lat", gridsize))
-             .withColumn("blon", _bucket("lon", gridsize)))
-    joined = boxes.join(cells, [*key, "blat", "blon"])
-    return (joined.filter(F.col("lat").between(F.col("lat_min"), F.col("lat_max"))
-                          & F.col("lon").between(F.col("lon_min"), F.col("lon_max")))
-                  .select(*key, "patch_id", "i", "j", "lat", "lon", "value"))
+    cells = (long_values(df, slice_keys, variables).filter(F.col("value").isNotNull()))
+    boxes = checked_side(box_cells(bounds, df, slice_keys))
+    return (cells.join(boxes, [*key, "lat", "lon"])
+                 .select(*key, "patch_id", "i", "j", "lat", "lon", "value"))
+
+
+def checked_side(df: DataFrame) -> DataFrame:
+    """Broadcast ``df`` if a row count proves it small, else forbid broadcasting it."""
+    checked = broadcast_if_small(df)
+    return checked if checked is not df else df.hint("merge")
 
 
 def interpolate_patches(patches: DataFrame, donors: DataFrame,
@@ -197,7 +214,7 @@ def fill_holes(df: DataFrame, slice_keys=GRID_SLICE, variables=VARIABLES,
     # keeping them (holes only, a small share of the grid) avoids labelling twice.
     patches = label_patches(holes, slice_keys).persist(StorageLevel.MEMORY_AND_DISK)
     bounds = patch_bounds(patches, slice_keys, gridsize)
-    donors = patch_donors(bounds, df, slice_keys, variables, gridsize)
+    donors = patch_donors(bounds, df, slice_keys, variables)
     return interpolate_patches(patches, donors, slice_keys)
 
 
@@ -221,7 +238,7 @@ def apply_fills(df: DataFrame, fills: DataFrame, slice_keys=GRID_SLICE,
         has_null = has_null | F.col(v).isNull()
     clean = grid.filter(~has_null)
     dirty = grid.filter(has_null)
-    fixed = (dirty.join(wide, [*slice_keys, "lat", "lon"], "left")
+    fixed = (dirty.join(checked_side(wide), [*slice_keys, "lat", "lon"], "left")
                   .withColumns({v: F.coalesce(F.col(v), F.col(f"_fill_{v}")) for v in present})
                   .drop(*[f"_fill_{v}" for v in present], "_has_hole"))
     return clean.unionByName(fixed)

@@ -9,6 +9,7 @@ plans.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,7 +29,9 @@ def clean_grid(raw: DataFrame, variables=VARIABLES, reorder: bool = True,
     present = [v for v in variables if v in raw.columns]
     cols = [c for c in CLEAN_COLUMNS if c in raw.columns and
             (c not in VARIABLES or c in present)]
-    cur = grid.mask_invalid(current_grid(raw), present)
+    # The current rows feed the hole search, the donor search and the output;
+    # keeping them means the delivered grid is read and shuffled only once.
+    cur = grid.mask_invalid(current_grid(raw), present).persist(StorageLevel.MEMORY_AND_DISK)
     fills = gapfill.fill_holes(cur, gapfill.GRID_SLICE, present, gridsize, minlat, maxlat)
     filled = gapfill.apply_fills(cur, fills, gapfill.GRID_SLICE, present)
     if reorder:
@@ -41,7 +44,7 @@ def clean_grid(raw: DataFrame, variables=VARIABLES, reorder: bool = True,
 def clean_pattern(raw: DataFrame, gridsize: float = 0.25, minlat: float = -85.0,
                   maxlat: float = 85.0) -> DataFrame:
     """Pattern grid cleaned like the daily grid, slices keyed by season and day."""
-    cur = grid.mask_invalid(current_pattern(raw), ["tas"])
+    cur = grid.mask_invalid(current_pattern(raw), ["tas"]).persist(StorageLevel.MEMORY_AND_DISK)
     fills = gapfill.fill_holes(cur, gapfill.PATTERN_SLICE, ["tas"], gridsize, minlat, maxlat)
     filled = gapfill.apply_fills(cur, fills, gapfill.PATTERN_SLICE, ["tas"])
     return grid.standardize_longitude(filled, "lon")
