@@ -146,9 +146,13 @@ def patch_donors(bounds: DataFrame, df: DataFrame, slice_keys=GRID_SLICE,
                  .select(*key, "patch_id", "i", "j", "lat", "lon", "value"))
 
 
+# Hole-side join inputs (box cells, fills) up to this many rows are broadcast.
+HOLE_SIDE_BROADCAST_ROWS = 2_000_000
+
+
 def checked_side(df: DataFrame) -> DataFrame:
     """Broadcast ``df`` if a row count proves it small, else forbid broadcasting it."""
-    checked = broadcast_if_small(df)
+    checked = broadcast_if_small(df, HOLE_SIDE_BROADCAST_ROWS)
     return checked if checked is not df else df.hint("merge")
 
 

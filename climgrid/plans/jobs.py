@@ -22,6 +22,8 @@ from ..operators import periods as P
 from ..operators import regions as R
 from ..operators.current import current_grid
 from ..sources import catalog as CAT
+from ..session import new_work_path
+from ..sources import sinks as SK
 from ..sources import tables as T
 from . import clean as CL
 from . import climatology as CM
@@ -88,8 +90,10 @@ def fill_holes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def clean_grid(spark: SparkSession, root: str) -> DataFrame:
-    """The analysis-ready daily grid."""
-    return CL.clean_grid(T.daily_grid(spark, root))
+    """The analysis-ready daily grid, written partitioned by scenario and year."""
+    cleaned = CL.clean_grid(T.daily_grid(spark, root))
+    return SK.publish(spark, cleaned, new_work_path(spark, "clean_grid"),
+                      ("rcp", "model", "member", "year"), sort_within=("day", "i", "j"))
 
 
 def kelvin_to_celsius(spark: SparkSession, root: str) -> DataFrame:
@@ -268,14 +272,28 @@ def _product(spark, root, levels, pernames, with_attributes=False):
     return out.select(*cols)
 
 
-def product_regions(spark: SparkSession, root: str) -> DataFrame:
-    """Hot days, frost days and seasonal means per impact region, product periods."""
+def product_region_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Rows of the regional product (not written), for jobs built on it."""
     return _product(spark, root, REGION_LEVEL, PRODUCT_PERIODS)
 
 
+def _publish_product(spark, root, levels, pernames, name):
+    rows = _product(spark, root, levels, pernames, with_attributes=True)
+    cols = [c for c in rows.columns if c != "attributes"]
+    return SK.publish(spark, rows, new_work_path(spark, name), SK.JOB_PARTITIONS, columns=cols)
+
+
+def product_regions(spark: SparkSession, root: str) -> DataFrame:
+    """Hot days, frost days and seasonal means per impact region, product periods.
+
+    Written partitioned by job fields with each job's provenance map.
+    """
+    return _publish_product(spark, root, REGION_LEVEL, PRODUCT_PERIODS, "product_regions")
+
+
 def product_countries(spark: SparkSession, root: str) -> DataFrame:
-    """The three indicators per country for the product periods."""
-    return _product(spark, root, COUNTRY_LEVEL, PRODUCT_PERIODS)
+    """The three indicators per country for the product periods, written like regions."""
+    return _publish_product(spark, root, COUNTRY_LEVEL, PRODUCT_PERIODS, "product_countries")
 
 
 def product_regions_sample(spark: SparkSession, root: str) -> DataFrame:
@@ -285,9 +303,12 @@ def product_regions_sample(spark: SparkSession, root: str) -> DataFrame:
 
 def period_climatology(spark: SparkSession, root: str) -> DataFrame:
     """Full climatology jobs for every complete scenario-period, with provenance."""
-    out = _product(spark, root, REGION_LEVEL, None, with_attributes=True)
-    return out.select("variable", "indicator", "rcp", "pername", "model", "member",
-                      "agglev", "aggwt", "season", "region", "value", "attributes")
+    out = _product(spark, root, REGION_LEVEL, None, with_attributes=True).select(
+        "variable", "indicator", "rcp", "pername", "model", "member", "agglev", "aggwt",
+        "season", "region", "value", "attributes")
+    # One output per job: a partition per job's fields.
+    return SK.publish(spark, out, new_work_path(spark, "period_climatology"),
+                      SK.JOB_PARTITIONS)
 
 
 def _gridded(spark, root, indicators, pernames):
@@ -466,8 +487,10 @@ def pattern_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Current pattern rows, masked and on the -180..180 longitude convention."""
     from ..operators.current import current_pattern
     cur = GR.mask_invalid(current_pattern(T.pattern_grid(spark, root)), ["tas"])
-    return cur.withColumn("lon", C.standardize_longitude("lon")).select(
+    landed = cur.withColumn("lon", C.standardize_longitude("lon")).select(
         "rcp", "model", "season", "year", "day", "lat", "lon", "tas", "source_file")
+    return SK.publish(spark, landed, new_work_path(spark, "pattern"),
+                      ("rcp", "model", "season", "year"), sort_within=("day", "lat", "lon"))
 
 
 def _pattern_plus_baseline(spark, root, periods=None):
@@ -517,12 +540,12 @@ def product_pattern_full(spark: SparkSession, root: str) -> DataFrame:
 
 def ensemble_statistics(spark: SparkSession, root: str) -> DataFrame:
     """Spread across models and members of each regional period result."""
-    return EN.ensemble_statistics(product_regions(spark, root))
+    return EN.ensemble_statistics(product_region_rows(spark, root))
 
 
 def ensemble_quantiles_approx(spark: SparkSession, root: str) -> DataFrame:
     """Approximate 10th, 50th and 90th percentiles across members."""
-    return EN.ensemble_quantiles(product_regions(spark, root))
+    return EN.ensemble_quantiles(product_region_rows(spark, root))
 
 
 def regional_daily_percentiles_approx(spark: SparkSession, root: str) -> DataFrame:
@@ -535,4 +558,4 @@ def regional_daily_percentiles_approx(spark: SparkSession, root: str) -> DataFra
 
 def climate_change_delta(spark: SparkSession, root: str) -> DataFrame:
     """Regional change of every indicator against the historical period."""
-    return EN.change_from_historical(product_regions(spark, root))
+    return EN.change_from_historical(product_region_rows(spark, root))
