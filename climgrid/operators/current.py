@@ -7,14 +7,15 @@ rows that tie on it, the greatest ``source_file`` wins.  Remaining ties
 (same arrival and file, different values) are broken on the values so the
 result never depends on row order.
 
-Rows are grouped by the full cell-day key, and the grouping is combined
-map-side, so neither a model's large share of rows nor a heavily repeated
-key concentrates work in one task.
+The window is partitioned by the full cell-day key and filtered to its
+first row, which Spark plans with a partial group limit before the shuffle:
+each map task keeps one row per key, so a key repeated many times (copies
+or re-deliveries) is collapsed map-side and never lands whole in one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 GRID_KEY = ("rcp", "model", "member", "year", "day", "lat", "lon")
@@ -26,19 +27,15 @@ def current_rows(df: DataFrame, key=GRID_KEY,
                  tie_break=None) -> DataFrame:
     """Keep one row per ``key``: the latest by ``order``, ties broken on values.
 
-    The row is picked as the maximum of an ordered struct (``order`` first,
-    then the remaining columns), so the aggregation is partial: each map
-    task collapses the copies of a key before the shuffle, and a key holding
-    many repeated rows never lands whole in one task.  NULL fields compare
-    low, NaN high, as in a descending sort with NULLs last.
+    NULLs sort last and NaN first, as in a descending sort.
     """
     if tie_break is None:
         tie_break = [c for c in df.columns if c not in key and c not in order]
-    ranked = [*order, *tie_break]
-    return (df.groupBy(*key)
-              .agg(F.max(F.struct(*[F.col(c) for c in ranked])).alias("_pick"))
-              .select(*key, *[F.col(f"_pick.{c}").alias(c) for c in ranked])
-              .select(*df.columns))
+    w = Window.partitionBy(*key).orderBy(
+        *[F.col(c).desc_nulls_last() for c in (*order, *tie_break)])
+    return (df.withColumn("_rn", F.row_number().over(w))
+              .filter(F.col("_rn") == 1)
+              .drop("_rn"))
 
 
 def current_grid(df: DataFrame) -> DataFrame:
