@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from ..session import ship_package
+
 
 def _last_group_start(table: pa.Table, keys) -> int:
     n = table.num_rows
@@ -48,6 +50,7 @@ def map_sorted_groups(df: DataFrame, keys, fn: Callable[[pa.Table], pa.Table],
     """
     keys = list(keys)
     names = schema.fieldNames()
+    ship_package(df.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         carry = None

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions import columns as C
+from ..session import ship_package
 
 ANNUAL_KEY = ("rcp", "model", "member", "year", "lat", "lon")
 
@@ -183,5 +184,6 @@ def custom_indicator(df: DataFrame, name: str, variable: str,
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         return fn(pdf.sort_values("day", kind="stable").reset_index(drop=True))
 
+    ship_package(df.sparkSession)
     cols = list(dict.fromkeys([*keys, "day", "month", variable]))
     return df.select(*cols).groupBy(*keys).applyInPandas(run, schema)

@@ -8,7 +8,10 @@ the library never falls back to a machine-local temporary folder.
 
 from __future__ import annotations
 
+import os
 import uuid
+import zipfile
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -58,3 +61,35 @@ def shared_dir(spark: SparkSession) -> str:
 def new_work_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder under the shared folder for one run's output."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in the session's Python workers.
+
+    Jobs with pandas or Arrow functions send them to the workers by
+    reference, so the workers must import ``climgrid``.  A cluster normally
+    ships it with ``--py-files``; when the session was started without it,
+    the package is zipped once per SparkContext into the shared work folder
+    and added with ``addPyFile``.  A shared folder that is not a local path
+    (``hdfs://`` and the like) cannot take the zip, so there the package
+    must come with ``--py-files``.
+    """
+    sc = spark.sparkContext
+    if getattr(sc, "_climgrid_shipped", False):
+        return
+    sc._climgrid_shipped = True
+    if "climgrid" in (spark.conf.get("spark.submit.pyFiles", "") or ""):
+        return
+    folder = new_work_path(spark, "pyfiles")
+    if folder.startswith("file:"):
+        folder = folder[len("file:"):]
+    if "://" in folder:
+        return
+    package = Path(__file__).resolve().parent
+    os.makedirs(folder)
+    archive = f"{folder}/climgrid.zip"
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for f in sorted(package.rglob("*")):
+            if f.suffix in (".py", ".sql"):
+                zf.write(f, f"climgrid/{f.relative_to(package)}")
+    sc.addPyFile(archive)
