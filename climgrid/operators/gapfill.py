@@ -9,8 +9,8 @@ plus one variable.  The filler works on holes only:
 2. :func:`label_patches` - edge-connected patches of holes, labelled per
    slice in a grouped Arrow task (a group holds one slice's holes).
 3. :func:`patch_bounds` - each patch's lat/lon box, widened by one grid step.
-4. :func:`patch_donors` - valid cells inside each box: boxes are expanded to
-   the cells of their file's own lat/lon axes, then equi-joined to the grid.
+4. :func:`patch_donors` - valid cells inside each box: the box's lattice
+   points meet the grid in an equi-join on the cell-day key.
 5. :func:`fill_holes` - per patch, the Delaunay interpolant of its donors at
    each hole, computed in a grouped Arrow task over that patch's rows.
 
@@ -23,14 +23,13 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions import columns as C
 from ..schemas import VARIABLES
 from .batches import group_starts, map_sorted_groups
-from .dims import broadcast_if_small
 from .triangulation import delaunay_interpolate, edge_components
 
 GRID_SLICE = ("rcp", "model", "member", "year", "day")
@@ -111,49 +110,55 @@ def file_keys(slice_keys) -> list[str]:
     return [k for k in slice_keys if k != "day"]
 
 
-def box_cells(bounds: DataFrame, df: DataFrame, slice_keys=GRID_SLICE) -> DataFrame:
-    """Grid cells inside each patch's box, taken from its file's own axes.
+def box_cells(bounds: DataFrame, slice_keys=GRID_SLICE, gridsize: float = 0.25) -> DataFrame:
+    """Lattice points inside each patch's box, bounds included.
 
-    Each box is joined to its file's distinct latitudes and longitudes (at
-    most one grid axis each) and kept where the value lies in the box, bounds
-    included; the product of the two gives the box's cells.  A box crossing
-    the longitude seam therefore yields only the cells that exist.
+    The box edges lie on the holes' own lattice (hole coordinates plus or
+    minus whole grid steps), so the points are generated arithmetically from
+    the edges: no join with the grid's axes.  Points that are not cells of
+    the file (across the stored longitude seam, beyond the poles) simply
+    find no grid row in :func:`patch_donors`.  Exact for grid steps that are
+    binary fractions of a degree, such as 0.25.
     """
-    fk = file_keys(slice_keys)
-    lat_axis = df.select(*fk, F.col("lat").alias("_lat")).distinct()
-    lon_axis = df.select(*fk, F.col("lon").alias("_lon")).distinct()
-    lats = (bounds.join(lat_axis, fk)
-            .filter(F.col("_lat").between(F.col("lat_min"), F.col("lat_max"))))
-    return (lats.join(lon_axis, fk)
-            .filter(F.col("_lon").between(F.col("lon_min"), F.col("lon_max")))
-            .select(*slice_keys, "variable", "patch_id", F.col("_lat").alias("lat"),
-                    F.col("_lon").alias("lon")))
+    n_lat = F.round((F.col("lat_max") - F.col("lat_min")) / gridsize).cast("int")
+    n_lon = F.round((F.col("lon_max") - F.col("lon_min")) / gridsize).cast("int")
+    return (bounds
+            .select(*slice_keys, "variable", "patch_id", "lat_min", "lon_min",
+                    F.explode(F.sequence(F.lit(0), n_lat)).alias("_a"), n_lon.alias("_n_lon"))
+            .select(*slice_keys, "variable", "patch_id",
+                    (F.col("lat_min") + F.col("_a") * gridsize).alias("lat"), "lon_min",
+                    F.explode(F.sequence(F.lit(0), F.col("_n_lon"))).alias("_b"))
+            .select(*slice_keys, "variable", "patch_id", "lat",
+                    (F.col("lon_min") + F.col("_b") * gridsize).alias("lon")))
+
+
+def variable_value(variables) -> Column:
+    """The masked value of the measure named by the ``variable`` column."""
+    value = F.lit(None).cast("double")
+    for v in variables:
+        value = F.when(F.col("variable") == v, C.mask_invalid(v).cast("double")).otherwise(value)
+    return value
 
 
 def patch_donors(bounds: DataFrame, df: DataFrame, slice_keys=GRID_SLICE,
-                 variables=VARIABLES) -> DataFrame:
+                 variables=VARIABLES, gridsize: float = 0.25) -> DataFrame:
     """Valid cells of the same slice and variable inside each patch's box.
 
-    The box cells (few: boxes surround the holes) meet the grid's valid
-    values in an equi-join.  They are broadcast only when a row count proves
-    them small; otherwise both sides are shuffled.  One row per patch and
-    donor.
+    The box points are equi-joined to the grid on the full cell-day key
+    (slice keys, ``lat``, ``lon``), the key by which current-row resolution
+    already hash-partitioned the grid: the grid keeps its partitioning and
+    only the box points (hole-sized) are shuffled to it.  No broadcast and no
+    size estimate is needed, and the grid is never exploded per variable.
+    One row per patch and donor.
     """
     key = [*slice_keys, "variable"]
-    cells = (long_values(df, slice_keys, variables).filter(F.col("value").isNotNull()))
-    boxes = checked_side(box_cells(bounds, df, slice_keys))
-    return (cells.join(boxes, [*key, "lat", "lon"])
-                 .select(*key, "patch_id", "i", "j", "lat", "lon", "value"))
-
-
-# Hole-side join inputs (box cells, fills) up to this many rows are broadcast.
-HOLE_SIDE_BROADCAST_ROWS = 2_000_000
-
-
-def checked_side(df: DataFrame) -> DataFrame:
-    """Broadcast ``df`` if a row count proves it small, else forbid broadcasting it."""
-    checked = broadcast_if_small(df, HOLE_SIDE_BROADCAST_ROWS)
-    return checked if checked is not df else df.hint("merge")
+    present = [v for v in variables if v in df.columns]
+    cells = df.select(*slice_keys, "lat", "lon", "i", "j", *present)
+    boxes = box_cells(bounds, slice_keys, gridsize)
+    return (boxes.join(cells, [*slice_keys, "lat", "lon"])
+                 .select(*key, "patch_id", "i", "j", "lat", "lon",
+                         variable_value(present).alias("value"))
+                 .filter(F.col("value").isNotNull()))
 
 
 def interpolate_patches(patches: DataFrame, donors: DataFrame,
@@ -218,7 +223,7 @@ def fill_holes(df: DataFrame, slice_keys=GRID_SLICE, variables=VARIABLES,
     # keeping them (holes only, a small share of the grid) avoids labelling twice.
     patches = label_patches(holes, slice_keys).persist(StorageLevel.MEMORY_AND_DISK)
     bounds = patch_bounds(patches, slice_keys, gridsize)
-    donors = patch_donors(bounds, df, slice_keys, variables)
+    donors = patch_donors(bounds, df, slice_keys, variables, gridsize)
     return interpolate_patches(patches, donors, slice_keys)
 
 
@@ -226,8 +231,9 @@ def apply_fills(df: DataFrame, fills: DataFrame, slice_keys=GRID_SLICE,
                 variables=VARIABLES) -> DataFrame:
     """Write filled values back into the wide grid; other cells are untouched.
 
-    Only rows holding a hole are joined: the rest of the grid passes through
-    without a shuffle, and the two parts are united.
+    Only rows holding a hole are joined, on the full cell-day key by which
+    the grid is already partitioned, so only the fills are shuffled; the rest
+    of the grid passes through untouched and the two parts are united.
     """
     present = [v for v in variables if v in df.columns]
     wide = (fills.groupBy(*slice_keys, "lat", "lon")
@@ -242,7 +248,7 @@ def apply_fills(df: DataFrame, fills: DataFrame, slice_keys=GRID_SLICE,
         has_null = has_null | F.col(v).isNull()
     clean = grid.filter(~has_null)
     dirty = grid.filter(has_null)
-    fixed = (dirty.join(checked_side(wide), [*slice_keys, "lat", "lon"], "left")
+    fixed = (dirty.join(wide, [*slice_keys, "lat", "lon"], "left")
                   .withColumns({v: F.coalesce(F.col(v), F.col(f"_fill_{v}")) for v in present})
                   .drop(*[f"_fill_{v}" for v in present], "_has_hole"))
     return clean.unionByName(fixed)

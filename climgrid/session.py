@@ -13,7 +13,7 @@ import uuid
 import zipfile
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -24,6 +24,7 @@ DEFAULT_CONF = {
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -58,6 +59,17 @@ def shared_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
+def checkpoint(df: DataFrame) -> DataFrame:
+    """Eagerly checkpoint ``df`` into the shared folder and return the result.
+
+    The result keeps ``df``'s partitioning, so joins and aggregations on the
+    same keys downstream need no further shuffle, and its lineage is cut:
+    lost executors re-read the checkpoint instead of recomputing the input.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def new_work_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder under the shared folder for one run's output."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
