@@ -110,26 +110,38 @@ def file_keys(slice_keys) -> list[str]:
     return [k for k in slice_keys if k != "day"]
 
 
-def box_cells(bounds: DataFrame, slice_keys=GRID_SLICE, gridsize: float = 0.25) -> DataFrame:
-    """Lattice points inside each patch's box, bounds included.
-
-    The box edges lie on the holes' own lattice (hole coordinates plus or
-    minus whole grid steps), so the points are generated arithmetically from
-    the edges: no join with the grid's axes.  Points that are not cells of
-    the file (across the stored longitude seam, beyond the poles) simply
-    find no grid row in :func:`patch_donors`.  Exact for grid steps that are
-    binary fractions of a degree, such as 0.25.
+def box_cells(bounds: DataFrame, df: DataFrame, slice_keys=GRID_SLICE,
+              gridsize: float = 0.25) -> DataFrame:
+    """Points of each patch's box, bounds included, on the holes' lattice.
+
+    Latitudes never wrap, so they are generated arithmetically from the box
+    edges (hole coordinates plus or minus whole grid steps).  Longitudes are
+    generated the same way for ordinary boxes; a box wider than half the
+    globe spans the file's stored longitude seam, and takes its longitudes
+    from the file's own axis instead, so it yields only longitudes that
+    exist.  Points that are not cells of the file find no grid row in
+    :func:`patch_donors`.  Exact for grid steps that are binary fractions of
+    a degree, such as 0.25.
     """
+    fk = file_keys(slice_keys)
+    width = F.col("lon_max") - F.col("lon_min")
+    n_lon = F.round(width / gridsize).cast("int")
+    narrow = (bounds.filter(width <= 180)
+              .select(*slice_keys, "variable", "patch_id", "lat_min", "lat_max", "lon_min",
+                      F.explode(F.sequence(F.lit(0), n_lon)).alias("_b"))
+              .select(*slice_keys, "variable", "patch_id", "lat_min", "lat_max",
+                      (F.col("lon_min") + F.col("_b") * gridsize).alias("lon")))
+    lon_axis = df.select(*fk, F.col("lon").alias("_lon")).distinct()
+    wide = (bounds.filter(width > 180).join(lon_axis, fk)
+            .filter(F.col("_lon").between(F.col("lon_min"), F.col("lon_max")))
+            .select(*slice_keys, "variable", "patch_id", "lat_min", "lat_max",
+                    F.col("_lon").alias("lon")))
     n_lat = F.round((F.col("lat_max") - F.col("lat_min")) / gridsize).cast("int")
-    n_lon = F.round((F.col("lon_max") - F.col("lon_min")) / gridsize).cast("int")
-    return (bounds
-            .select(*slice_keys, "variable", "patch_id", "lat_min", "lon_min",
-                    F.explode(F.sequence(F.lit(0), n_lat)).alias("_a"), n_lon.alias("_n_lon"))
+    return (narrow.unionByName(wide)
+            .select(*slice_keys, "variable", "patch_id", "lat_min", "lon",
+                    F.explode(F.sequence(F.lit(0), n_lat)).alias("_a"))
             .select(*slice_keys, "variable", "patch_id",
-                    (F.col("lat_min") + F.col("_a") * gridsize).alias("lat"), "lon_min",
-                    F.explode(F.sequence(F.lit(0), F.col("_n_lon"))).alias("_b"))
-            .select(*slice_keys, "variable", "patch_id", "lat",
-                    (F.col("lon_min") + F.col("_b") * gridsize).alias("lon")))
+                    (F.col("lat_min") + F.col("_a") * gridsize).alias("lat"), "lon"))
 
 
 def variable_value(variables) -> Column:
@@ -141,20 +153,26 @@ def variable_value(variables) -> Column:
 
 
 def patch_donors(bounds: DataFrame, df: DataFrame, slice_keys=GRID_SLICE,
-                 variables=VARIABLES, gridsize: float = 0.25) -> DataFrame:
+                 variables=VARIABLES, gridsize: float = 0.25,
+                 holes: DataFrame | None = None) -> DataFrame:
     """Valid cells of the same slice and variable inside each patch's box.
 
     The box points are equi-joined to the grid on the full cell-day key
     (slice keys, ``lat``, ``lon``), the key by which current-row resolution
     already hash-partitioned the grid: the grid keeps its partitioning and
-    only the box points (hole-sized) are shuffled to it.  No broadcast and no
-    size estimate is needed, and the grid is never exploded per variable.
+    only the box points (hole-sized) are shuffled to it; the planner
+    broadcasts them at run time when their measured size is small.  When
+    ``holes`` is given, box points that are themselves holes are dropped
+    first (they can never donate), so a slice whose variable is missing
+    everywhere, as in a corrupt file, sends almost nothing to the grid join.
     One row per patch and donor.
     """
     key = [*slice_keys, "variable"]
     present = [v for v in variables if v in df.columns]
     cells = df.select(*slice_keys, "lat", "lon", "i", "j", *present)
-    boxes = box_cells(bounds, slice_keys, gridsize)
+    boxes = box_cells(bounds, df, slice_keys, gridsize)
+    if holes is not None:
+        boxes = boxes.join(holes.select(*key, "lat", "lon"), [*key, "lat", "lon"], "left_anti")
     return (boxes.join(cells, [*slice_keys, "lat", "lon"])
                  .select(*key, "patch_id", "i", "j", "lat", "lon",
                          variable_value(present).alias("value"))
@@ -223,7 +241,7 @@ def fill_holes(df: DataFrame, slice_keys=GRID_SLICE, variables=VARIABLES,
     # keeping them (holes only, a small share of the grid) avoids labelling twice.
     patches = label_patches(holes, slice_keys).persist(StorageLevel.MEMORY_AND_DISK)
     bounds = patch_bounds(patches, slice_keys, gridsize)
-    donors = patch_donors(bounds, df, slice_keys, variables, gridsize)
+    donors = patch_donors(bounds, df, slice_keys, variables, gridsize, holes)
     return interpolate_patches(patches, donors, slice_keys)
 
 

@@ -16,7 +16,7 @@ from ..functions import columns as C
 from ..operators import gapfill, grid
 from ..operators.current import current_grid, current_pattern
 from ..schemas import VARIABLES
-from ..session import checkpoint
+from ..session import stage
 
 CLEAN_COLUMNS = ("rcp", "model", "member", "year", "month", "day", "time", "i", "j",
                  "lat", "lon", "tas", "tasmin", "tasmax")
@@ -29,11 +29,10 @@ def clean_grid(raw: DataFrame, variables=VARIABLES, reorder: bool = True,
     present = [v for v in variables if v in raw.columns]
     cols = [c for c in CLEAN_COLUMNS if c in raw.columns and
             (c not in VARIABLES or c in present)]
-    # The current rows feed the hole search, the donor search and the output.
-    # A reliable checkpoint reads and shuffles the delivered grid once, keeps
-    # its partitioning by the cell-day key for the donor and fill joins, and
-    # cuts the lineage so a lost executor never replays the resolution.
-    cur = checkpoint(grid.mask_invalid(current_grid(raw), present))
+    # The current rows feed the hole search, the donor search and the output:
+    # staged once in the shared folder, the delivered grid is read and
+    # shuffled only once and the lineage is cut there.
+    cur = stage(grid.mask_invalid(current_grid(raw), present).select(*cols), "current_grid")
     fills = gapfill.fill_holes(cur, gapfill.GRID_SLICE, present, gridsize, minlat, maxlat)
     filled = gapfill.apply_fills(cur, fills, gapfill.GRID_SLICE, present)
     if reorder:
@@ -46,7 +45,7 @@ def clean_grid(raw: DataFrame, variables=VARIABLES, reorder: bool = True,
 def clean_pattern(raw: DataFrame, gridsize: float = 0.25, minlat: float = -85.0,
                   maxlat: float = 85.0) -> DataFrame:
     """Pattern grid cleaned like the daily grid, slices keyed by season and day."""
-    cur = checkpoint(grid.mask_invalid(current_pattern(raw), ["tas"]))
+    cur = stage(grid.mask_invalid(current_pattern(raw), ["tas"]), "current_pattern")
     fills = gapfill.fill_holes(cur, gapfill.PATTERN_SLICE, ["tas"], gridsize, minlat, maxlat)
     filled = gapfill.apply_fills(cur, fills, gapfill.PATTERN_SLICE, ["tas"])
     return grid.standardize_longitude(filled, "lon")

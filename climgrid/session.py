@@ -59,15 +59,18 @@ def shared_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
-def checkpoint(df: DataFrame) -> DataFrame:
-    """Eagerly checkpoint ``df`` into the shared folder and return the result.
+def stage(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` once as a Parquet table in the shared folder and read it back.
 
-    The result keeps ``df``'s partitioning, so joins and aggregations on the
-    same keys downstream need no further shuffle, and its lineage is cut:
-    lost executors re-read the checkpoint instead of recomputing the input.
+    Used where one intermediate result feeds several branches of a plan: it
+    is computed once, later reads prune columns and push filters into the
+    scan, and the lineage is cut, so a lost executor re-reads the table
+    instead of recomputing the input.
     """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = new_work_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def new_work_path(spark: SparkSession, name: str) -> str:
