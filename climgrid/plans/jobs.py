@@ -22,7 +22,7 @@ from ..operators import periods as P
 from ..operators import regions as R
 from ..operators.current import current_grid
 from ..sources import catalog as CAT
-from ..session import new_work_path
+from ..session import new_work_path, stage
 from ..sources import sinks as SK
 from ..sources import tables as T
 from . import clean as CL
@@ -85,7 +85,7 @@ def patch_donors(spark: SparkSession, root: str) -> DataFrame:
 
 def fill_holes(spark: SparkSession, root: str) -> DataFrame:
     """Each hole with its interpolated value (NULL outside the donors' hull)."""
-    cur = GR.mask_invalid(current_grid(T.daily_grid(spark, root)))
+    cur = stage(GR.mask_invalid(current_grid(T.daily_grid(spark, root))), "current_grid")
     return G.fill_holes(cur).drop("i", "j")
 
 
@@ -436,10 +436,10 @@ def quarantine_rows(spark: SparkSession, root: str) -> DataFrame:
 
 def hole_statistics(spark: SparkSession, root: str) -> DataFrame:
     """Missing values, holes, patches and unfilled holes per file-year and variable."""
-    cur = GR.mask_invalid(current_grid(T.daily_grid(spark, root)))
+    cur = stage(GR.mask_invalid(current_grid(T.daily_grid(spark, root))), "current_grid")
     holes = G.find_holes(cur)
     patches = G.label_patches(holes)
-    donors = G.patch_donors(G.patch_bounds(patches), cur)
+    donors = G.patch_donors(G.patch_bounds(patches), cur, holes=holes)
     fills = G.interpolate_patches(patches, donors)
     return A.hole_statistics(cur, patches, fills)
 
