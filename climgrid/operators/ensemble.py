@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 ENSEMBLE_GROUP = ("indicator", "rcp", "pername", "season", "region")
-# Relative rank error of percentile_approx is 1 / QUANTILE_ACCURACY.
-QUANTILE_ACCURACY = 10_000
+# Relative rank error of percentile_approx is 1 / QUANTILE_ACCURACY (0.1%, well
+# inside the 1% the summaries promise, with a tenth of the sketch memory of 10,000).
+QUANTILE_ACCURACY = 1_000
 
 
 def ensemble_statistics(results: DataFrame, group=ENSEMBLE_GROUP) -> DataFrame:
