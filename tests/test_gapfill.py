@@ -123,3 +123,40 @@ def test_interpolation_outside_hull_is_nan():
     out = delaunay_interpolate(np.array([9, 3]), np.array([9, 3]), dx, dy,
                                np.array([0, 0, 2]), np.array([0, 2, 0]), np.array([1.0, 2.0, 3.0]))
     assert np.isnan(out[0]) and not np.isnan(out[1])
+
+
+BOUNDS = ("rcp string, model string, member string, year int, day int, variable string, "
+          "patch_id bigint, lat_min double, lat_max double, lon_min double, lon_max double")
+
+
+def test_box_points_of_an_ordinary_box_lie_on_the_lattice(spark):
+    bounds = spark.createDataFrame(
+        [("historical", "m", "r1", 1996, 1, "tas", 3, 59.875, 60.375, 9.875, 10.375)], BOUNDS)
+    grid = build(spark, [])
+    pts = sorted((r["lat"], r["lon"]) for r in G.box_cells(bounds, grid).collect())
+    assert pts == sorted((59.875 + 0.25 * a, 9.875 + 0.25 * b)
+                         for a in range(3) for b in range(3))
+
+
+def test_box_across_the_stored_seam_takes_the_file_longitudes(spark):
+    # A file stored west to east across 180: lon 179.625, 179.875, -179.875, -179.625.
+    lons = [179.625, 179.875, -179.875, -179.625]
+    rows = [("historical", "m", "r1", 1996, 1, 0, j, 60.125, lon, 270.0, 260.0, 280.0)
+            for j, lon in enumerate(lons)]
+    grid = spark.createDataFrame(rows, SCHEMA)
+    # Holes at j = 1 and 2 give a box from -180.125 to 180.125.
+    bounds = spark.createDataFrame(
+        [("historical", "m", "r1", 1996, 1, "tas", 1, 59.875, 60.375, -180.125, 180.125)],
+        BOUNDS)
+    pts = sorted((r["lat"], r["lon"]) for r in G.box_cells(bounds, grid).collect())
+    assert pts == sorted((lat, lon) for lat in (59.875, 60.125, 60.375) for lon in lons)
+
+
+def test_donors_exclude_holes_and_other_variables(spark):
+    df = build(spark, [(2, 3)], days=(1,), hole_values=(None,))
+    holes = G.find_holes(df, variables=["tas"])
+    bounds = G.patch_bounds(G.label_patches(holes))
+    donors = G.patch_donors(bounds, df, variables=["tas"], holes=holes).collect()
+    cells = sorted((r["i"], r["j"]) for r in donors)
+    assert cells == sorted((i, j) for i in (1, 2, 3) for j in (2, 3, 4) if (i, j) != (2, 3))
+    assert all(r["variable"] == "tas" and r["value"] == plane(r["i"], r["j"], 1) for r in donors)
