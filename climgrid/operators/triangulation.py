@@ -85,27 +85,10 @@ def _orient(ax, ay, bx, by, cx, cy):
     return (bx - ax) * (cy - ay) - (by - ay) * (cx - ax)
 
 
-def _delaunay_triangles(x, y, lifts):
-    """All Delaunay triangles (CCW index triples) of the points, exactly.
-
-    ``lifts`` are the perturbation heights in priority order.  A triangle is
-    kept when no other point lies strictly inside its (perturbed)
-    circumcircle.  Degenerate (collinear) triples are never triangles.
-    """
+def _empty_circles(tri, x, y, heights):
+    """For CCW triangles ``tri``, whether no point lies strictly inside each
+    (perturbed) circumcircle, decided exactly in int64 arithmetic."""
     n = len(x)
-    if n < 3:
-        return np.zeros((0, 3), dtype=np.int64)
-    tri = _triples(n).copy()
-    a, b, c = tri[:, 0], tri[:, 1], tri[:, 2]
-    o = _orient(x[a], y[a], x[b], y[b], x[c], y[c])
-    keep = o != 0
-    tri, o = tri[keep], o[keep]
-    flip = o < 0
-    tri[flip] = tri[flip][:, [0, 2, 1]]
-    if len(tri) == 0:
-        return tri
-    z0 = x * x + y * y
-    heights = [z0, *lifts]
     good = np.ones(len(tri), dtype=bool)
     step = max(1, _CHUNK // max(n, 1))
     for start in range(0, len(tri), step):
@@ -126,7 +109,111 @@ def _delaunay_triangles(x, y, lifts):
         inside = sign > 0
         # A triangle's own corners give a zero determinant, never "inside".
         good[start:start + step] = ~inside.any(axis=1)
-    return tri[good]
+    return good
+
+
+def _ccw_triangles(tri, x, y):
+    """Non-degenerate triples of ``tri``, each turned counter-clockwise."""
+    a, b, c = tri[:, 0], tri[:, 1], tri[:, 2]
+    o = _orient(x[a], y[a], x[b], y[b], x[c], y[c])
+    keep = o != 0
+    tri, o = tri[keep], o[keep]
+    flip = o < 0
+    tri[flip] = tri[flip][:, [0, 2, 1]]
+    return tri
+
+
+def _delaunay_triangles(x, y, lifts):
+    """All Delaunay triangles (CCW index triples) of the points, exactly.
+
+    ``lifts`` are the perturbation heights in priority order.  A triangle is
+    kept when no other point lies strictly inside its (perturbed)
+    circumcircle.  Degenerate (collinear) triples are never triangles.
+    """
+    n = len(x)
+    if n < 3:
+        return np.zeros((0, 3), dtype=np.int64)
+    tri = _ccw_triangles(_triples(n).copy(), x, y)
+    if len(tri) == 0:
+        return tri
+    return tri[_empty_circles(tri, x, y, [x * x + y * y, *lifts])]
+
+
+def _hull_contains(x, y, px, py):
+    """Whether each point (px, py) lies in the convex hull of (x, y), boundary included."""
+    pts = sorted(set(zip(x.tolist(), y.tolist())))
+    if len(pts) < 3:
+        return np.zeros(len(px), dtype=bool)
+
+    def half(points):
+        out = []
+        for p in points:
+            while len(out) >= 2 and _orient(*out[-2], *out[-1], *p) <= 0:
+                out.pop()
+            out.append(p)
+        return out
+
+    lower, upper = half(pts), half(pts[::-1])
+    hull = np.array(lower[:-1] + upper[:-1], dtype=np.int64)
+    if len(hull) < 3:
+        return np.zeros(len(px), dtype=bool)
+    ax, ay = hull[:, 0][None, :], hull[:, 1][None, :]
+    bx, by = np.roll(hull[:, 0], -1)[None, :], np.roll(hull[:, 1], -1)[None, :]
+    o = _orient(ax, ay, bx, by, np.asarray(px)[:, None], np.asarray(py)[:, None])
+    return (o >= 0).all(axis=1)
+
+
+# Patches with more donors than this search each hole's triangle locally.
+FULL_SEARCH_DONORS = 40
+# Nearest donors whose triples are tried first for a hole.
+LOCAL_DONORS = 12
+
+
+def _containing(tri, x, y, p, q):
+    """Indices of the CCW triangles of ``tri`` containing (p, q), boundary included."""
+    a, b, c = tri[:, 0], tri[:, 1], tri[:, 2]
+    return np.nonzero((_orient(p, q, x[b], y[b], x[c], y[c]) >= 0)
+                      & (_orient(x[a], y[a], p, q, x[c], y[c]) >= 0)
+                      & (_orient(x[a], y[a], x[b], y[b], p, q) >= 0))[0]
+
+
+def _local_triangles(x, y, heights, px, py):
+    """One Delaunay triangle containing each hole (row of -1 where none).
+
+    Triangles found for earlier holes are tried first; otherwise triples of
+    the hole's nearest donors that contain it are tested with the exact
+    empty-circle predicate against every donor, doubling the candidate set
+    until a triangle is found.  Only triples containing the hole are tested,
+    which is far cheaper than enumerating the whole triangulation.  Any
+    triangle passing the test belongs to the unique perturbed Delaunay
+    triangulation, so the result equals the full search wherever the hole
+    lies in a single triangle (on a shared edge both triangles give the same
+    value).
+    """
+    n = len(x)
+    found = np.zeros((0, 3), dtype=np.int64)
+    out = np.full((len(px), 3), -1, dtype=np.int64)
+    for k in range(len(px)):
+        p, q = int(px[k]), int(py[k])
+        if len(found):
+            hit = _containing(found, x, y, p, q)
+            if len(hit):
+                out[k] = found[hit[0]]
+                continue
+        near = np.argsort((x - p) ** 2 + (y - q) ** 2, kind="stable")
+        m = min(n, LOCAL_DONORS)
+        while True:
+            tri = _ccw_triangles(near[:m][_triples(m)], x, y)
+            tri = tri[_containing(tri, x, y, p, q)]
+            good = tri[_empty_circles(tri, x, y, heights)] if len(tri) else tri
+            if len(good):
+                out[k] = good[0]
+                found = np.concatenate([found, good])
+                break
+            if m == n:
+                break
+            m = min(n, 2 * m)
+    return out
 
 
 def delaunay_interpolate(hx, hy, dx, dy, di, dj, dv):
@@ -135,7 +222,9 @@ def delaunay_interpolate(hx, hy, dx, dy, di, dj, dv):
     ``hx, hy`` are hole coordinates and ``dx, dy`` donor coordinates, all as
     integers on the 1/8-degree lattice (x = longitude, y = latitude);
     ``di, dj`` are donor grid positions used for tie-breaking and ``dv`` the
-    donor values.
+    donor values.  Small patches enumerate the whole triangulation; larger
+    ones first drop holes outside the donors' hull, then search each hole's
+    triangle locally.
     """
     nh = len(hx)
     out = np.full(nh, np.nan)
@@ -146,12 +235,27 @@ def delaunay_interpolate(hx, hy, dx, dy, di, dj, dv):
     ii = np.asarray(di, dtype=np.int64)
     jj = np.asarray(dj, dtype=np.int64)
     lifts = [ii * ii + jj * jj, ii * ii, ii * jj]
+    v = np.asarray(dv, dtype=np.float64)
+    if len(x) > FULL_SEARCH_DONORS:
+        hx = np.asarray(hx, dtype=np.int64)
+        hy = np.asarray(hy, dtype=np.int64)
+        todo = np.nonzero(_hull_contains(x, y, hx, hy))[0]
+        tri = _local_triangles(x, y, [x * x + y * y, *lifts], hx[todo], hy[todo])
+        for k, (a, b, c) in zip(todo, tri):
+            if a < 0:
+                continue
+            px, py = int(hx[k]), int(hy[k])
+            area = _orient(x[a], y[a], x[b], y[b], x[c], y[c])
+            la = _orient(px, py, x[b], y[b], x[c], y[c])
+            lb = _orient(x[a], y[a], px, py, x[c], y[c])
+            lc = _orient(x[a], y[a], x[b], y[b], px, py)
+            out[k] = (la * v[a] + lb * v[b] + lc * v[c]) / area
+        return out
     tri = _delaunay_triangles(x, y, lifts)
     if len(tri) == 0:
         return out
     a, b, c = tri[:, 0], tri[:, 1], tri[:, 2]
     area = _orient(x[a], y[a], x[b], y[b], x[c], y[c])
-    v = np.asarray(dv, dtype=np.float64)
     for k in range(nh):
         px, py = int(hx[k]), int(hy[k])
         la = _orient(px, py, x[b], y[b], x[c], y[c])

@@ -160,3 +160,22 @@ def test_donors_exclude_holes_and_other_variables(spark):
     cells = sorted((r["i"], r["j"]) for r in donors)
     assert cells == sorted((i, j) for i in (1, 2, 3) for j in (2, 3, 4) if (i, j) != (2, 3))
     assert all(r["variable"] == "tas" and r["value"] == plane(r["i"], r["j"], 1) for r in donors)
+
+
+def test_local_triangle_search_equals_full_enumeration(monkeypatch):
+    from climgrid.operators import triangulation as TR
+    rng = np.random.default_rng(7)
+    for _ in range(30):
+        h, w = rng.integers(4, 10), rng.integers(4, 10)
+        ii, jj = (a.ravel() for a in np.meshgrid(np.arange(h), np.arange(w), indexing="ij"))
+        hole = rng.random(len(ii)) < rng.uniform(0.2, 0.7)
+        if not hole.any() or (~hole).sum() < 3:
+            continue
+        x, y, v = 2 * jj + 801, 2 * ii + 481, rng.normal(size=len(ii))
+        d = ~hole
+        args = (x[hole], y[hole], x[d], y[d], ii[d], jj[d], v[d])
+        monkeypatch.setattr(TR, "FULL_SEARCH_DONORS", 10 ** 9)
+        full = TR.delaunay_interpolate(*args)
+        monkeypatch.setattr(TR, "FULL_SEARCH_DONORS", 0)
+        local = TR.delaunay_interpolate(*args)
+        np.testing.assert_allclose(local, full, rtol=0, atol=1e-9)
