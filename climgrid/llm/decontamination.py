@@ -2,9 +2,9 @@
 
 Benchmark items form a BM25 inverted index, whose impacts are divided by the
 score of the item's own text: an exact copy scores 1. Every passage of every
-training document is a query. Block-max WAND leaves out items, and mostly the
-whole passage, when upper bounds show that the threshold can't be reached, so
-its results are those of scoring everything. Retrieved pairs are
+training document is a query. Block-max WAND leaves out blocks of items whose
+upper bounds show that the threshold can't be reached, so its results are those
+of scoring everything. Retrieved pairs are
 confirmed by the overlap of the question and of the answer.
 """
 
@@ -12,7 +12,6 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -24,10 +23,10 @@ from ..sources.tables import table_path
 from .textbytes import ALNUM_WORDS, SpanHasher, run_hashes, text_blocks, word_spans
 
 K1, B = 1.2, 0.75
-#: Postings whose impacts share one upper bound.
-BLOCK = 16
+#: Items that share one upper bound for each term.
+BLOCK = 8
 #: Bytes of benchmark text in one index; a larger benchmark is searched index by index.
-INDEX_BYTES = 16 << 20
+INDEX_BYTES = 4 << 20
 SHINGLE = 5
 
 
@@ -46,14 +45,19 @@ def shingles(words: np.ndarray) -> np.ndarray:
     return np.unique(run_hashes(words, np.array([0, len(words)]), SHINGLE)[0])
 
 
-@dataclass
-class Postings:
-    """The items with one term, in ascending order, and what the term adds to their scores."""
+class Lists:
+    """For each term a list of (number, value) entries, stored one after the other."""
 
-    items: np.ndarray
-    impacts: np.ndarray
-    block_most: np.ndarray
-    most: float
+    def __init__(self, terms: np.ndarray, numbers: np.ndarray, values: np.ndarray, n_terms: int):
+        order = np.lexsort((numbers, terms))
+        self.first = np.searchsorted(terms[order], np.arange(n_terms + 1))
+        self.numbers, self.values = numbers[order], values[order]
+
+    def of(self, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """All entries of ``terms``: which of the terms each belongs to, its number and its value."""
+        n = self.first[terms + 1] - self.first[terms]
+        at = np.arange(n.sum()) + np.repeat(self.first[terms] - (np.cumsum(n) - n), n)
+        return np.repeat(np.arange(len(terms)), n), self.numbers[at], self.values[at]
 
 
 class BenchmarkIndex:
@@ -62,73 +66,54 @@ class BenchmarkIndex:
     def __init__(self, rows: list[tuple[int, str | None, str | None]], min_words: int):
         questions = _word_lists([q or "" for _, q, _ in rows])
         answers = _word_lists([a or "" for _, _, a in rows])
-        own = [k for k in range(len(rows)) if len(questions[k]) + len(answers[k]) >= min_words]
+        words = [np.concatenate(x) for x in zip(questions, answers, strict=True)]
+        own = [k for k in range(len(rows)) if len(words[k]) >= min_words]
+        spread = Counter(t for k in own for t in np.unique(words[k]).tolist())
+        # Items with the same commonest words, so mostly of one language, share blocks: that keeps upper bounds low.
+        own.sort(key=lambda k: sorted(((-spread[t], t) for t in set(words[k].tolist())))[:3])
         self.ids = [rows[k][0] for k in own]
         self.questions = [shingles(questions[k]) for k in own]
         self.answers = [np.unique(answers[k]) for k in own]
-        counts = [Counter(np.concatenate([questions[k], answers[k]]).tolist()) for k in own]
-        lengths = np.array([sum(c.values()) for c in counts])
-        self.longest = int(lengths.max(initial=0))
-        with_term = Counter(t for c in counts for t in c)
-        idf = {t: np.log(1 + (len(own) - n + 0.5) / (n + 0.5)) for t, n in with_term.items()}
-        found: dict[int, list[tuple[int, float]]] = {t: [] for t in sorted(idf)}
-        for item, c in enumerate(counts):
-            norm = K1 * (1 - B + B * lengths[item] / lengths.mean())
-            scores = {t: idf[t] * n * (K1 + 1) / (n + norm) for t, n in c.items()}
-            total = sum(scores.values())
-            for t, score in scores.items():
-                found[t].append((item, score / total))
-        self.terms = np.array(list(found), np.uint64)
-        self.postings = []
-        for pairs in found.values():
-            items, impacts = np.array([i for i, _ in pairs]), np.array([s for _, s in pairs])
-            self.postings.append(Postings(items, impacts, np.maximum.reduceat(impacts, np.arange(0, len(items), BLOCK)), impacts.max()))
-        self.most = np.array([p.most for p in self.postings] + [0.0])
+        self.longest = max((len(words[k]) for k in own), default=0)
+        self.terms = np.array(sorted(spread), np.uint64)
+        self.n_blocks = -(-len(own) // BLOCK)
+        mean = self.longest and np.mean([len(words[k]) for k in own])
+        found = []
+        for item, k in enumerate(own):
+            terms, n = np.unique(words[k], return_counts=True)
+            documents = np.array([spread[t] for t in terms.tolist()])
+            scores = np.log(1 + (len(own) - documents + 0.5) / (documents + 0.5)) * n * (K1 + 1) / (
+                n + K1 * (1 - B + B * len(words[k]) / mean))
+            found.append((self.lookup(terms), np.full(len(terms), item), scores / scores.sum()))
+        terms, items, impacts = (np.concatenate(x) for x in zip(*found, strict=True)) if found else (np.empty(0, int),) * 3
+        self.postings = Lists(terms, items, impacts, len(self.terms))
+        keys, which = np.unique(terms * max(self.n_blocks, 1) + items // BLOCK, return_inverse=True)
+        most = np.zeros(len(keys))
+        np.maximum.at(most, which, impacts)
+        self.blocks = Lists(keys // max(self.n_blocks, 1), keys % max(self.n_blocks, 1), most, len(self.terms))
 
     def lookup(self, words: np.ndarray) -> np.ndarray:
         """The number of each word's term; words that no item has get the number after the last."""
         at = np.minimum(np.searchsorted(self.terms, words), len(self.terms) - 1)
         return np.where(self.terms[at] == words, at, len(self.terms))
 
-    def search(self, terms: np.ndarray, threshold: float) -> dict[int, float]:
-        """All items whose score for the distinct ``terms`` reaches ``threshold``, by block-max WAND."""
-        lists = [[0, self.postings[t]] for t in terms]
-        found = {}
-        while True:
-            lists = sorted((x for x in lists if x[0] < len(x[1].items)), key=lambda x: x[1].items[x[0]])
-            total, pivot = 0.0, -1
-            for k, (_, p) in enumerate(lists):
-                total += p.most
-                if total >= threshold:
-                    pivot = k
-                    break
-            if pivot < 0:
-                return found
-            item = lists[pivot][1].items[lists[pivot][0]]
-            while pivot + 1 < len(lists) and lists[pivot + 1][1].items[lists[pivot + 1][0]] == item:
-                pivot += 1
-            bound, until = 0.0, lists[pivot + 1][1].items[lists[pivot + 1][0]] if pivot + 1 < len(lists) else np.inf
-            for x in lists[:pivot + 1]:
-                at = x[0] + int(np.searchsorted(x[1].items[x[0]:], item))
-                if at < len(x[1].items):
-                    bound += x[1].block_most[at // BLOCK]
-                    stop = (at // BLOCK + 1) * BLOCK
-                    # The bound holds as long as no list leaves its block.
-                    until = min(until, x[1].items[stop] if stop < len(x[1].items) else np.inf)
-            target = item
-            if bound >= threshold:
-                score = 0.0
-                for at, p in lists[:pivot + 1]:
-                    at += int(np.searchsorted(p.items[at:], item))
-                    if at < len(p.items) and p.items[at] == item:
-                        score += p.impacts[at]
-                if score >= threshold:
-                    found[int(item)] = score
-                target = item + 1
-            else:
-                target = max(until, item + 1)
-            for x in lists[:pivot + 1]:
-                x[0] += int(np.searchsorted(x[1].items[x[0]:], target))
+    def search(self, passages: np.ndarray, terms: np.ndarray, n: int, threshold: float) -> Iterator[tuple[int, int, float]]:
+        """All (passage, item, score) with a score of ``threshold`` or more, by block-max WAND.
+
+        Passage ``passages[k]`` (of 0 to n-1) has ``terms[k]``, each term once.
+        The largest impacts that its terms have in a block are summed, and only
+        blocks where the sum reaches the threshold are scored.
+        """
+        entry, block, most = self.blocks.of(terms)
+        bounds = np.bincount(passages[entry] * self.n_blocks + block, most, n * self.n_blocks)
+        reached = bounds >= threshold - 1e-9
+        some = reached.reshape(n, -1).any(1)[passages]
+        passages, terms = passages[some], terms[some]
+        entry, item, impact = self.postings.of(terms)
+        scored = reached[passages[entry] * self.n_blocks + item // BLOCK]
+        scores = np.bincount(passages[entry[scored]] * len(self.ids) + item[scored], impact[scored], n * len(self.ids))
+        for at in np.flatnonzero(scores >= threshold):
+            yield int(at) // len(self.ids), int(at) % len(self.ids), float(scores[at])
 
 
 def _share(part: np.ndarray, whole: np.ndarray) -> float:
@@ -137,30 +122,30 @@ def _share(part: np.ndarray, whole: np.ndarray) -> float:
 
 def _scan(index: BenchmarkIndex, threshold: float, overlap: float):
     step = index.longest
-
-    def passages(words: np.ndarray, first: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        """Text, start and end of the passages that can reach the threshold at all."""
-        counts = np.diff(first)
-        n = np.where(counts == 0, 0, np.maximum(-(-counts // step) - 1, 1))
-        doc = np.repeat(np.arange(len(counts)), n)
-        start = first[doc] + (np.arange(len(doc)) - np.repeat(np.cumsum(n) - n, n)) * step
-        end = np.minimum(start + 2 * step, first[doc + 1])
-        bounds = np.concatenate(([0.0], np.cumsum(index.most[words])))
-        likely = np.flatnonzero(bounds[end] - bounds[start] >= threshold - 1e-6)
-        return zip(doc[likely], start[likely], end[likely], strict=True)
+    together = max(1, 2_000_000 // len(index.ids))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             best: dict[tuple[int, int], tuple[float, float, float]] = {}
             for row, words, first in hashed_words(batch.column("text")):
                 terms = index.lookup(words)
-                for doc, start, end in passages(terms, first):
-                    own = np.unique(terms[start:end])
-                    for item, score in index.search(own[own < len(index.terms)], threshold).items():
-                        question = _share(index.questions[item], shingles(words[start:end]))
-                        answer = _share(index.answers[item], words[start:end])
+                counts = np.diff(first)
+                n = np.where(counts == 0, 0, np.maximum(-(-counts // step) - 1, 1))
+                doc = np.repeat(np.arange(len(counts)), n)
+                start = first[doc] + (np.arange(len(doc)) - np.repeat(np.cumsum(n) - n, n)) * step
+                end = np.minimum(start + 2 * step, first[doc + 1])
+                for at in range(0, len(doc), together):
+                    a, b = start[at:at + together], end[at:at + together]
+                    passage = np.repeat(np.arange(len(a)), b - a)
+                    own = terms[np.arange(len(passage)) + np.repeat(a - (np.cumsum(b - a) - (b - a)), b - a)]
+                    known = own < len(index.terms)
+                    pairs = np.sort(passage[known] * len(index.terms) + own[known])
+                    pairs = pairs[np.append(pairs[1:] != pairs[:-1], True)[:len(pairs)]]
+                    for k, item, score in index.search(pairs // len(index.terms), pairs % len(index.terms), len(a), threshold):
+                        text = words[a[k]:b[k]]
+                        question, answer = _share(index.questions[item], shingles(text)), _share(index.answers[item], text)
                         if min(question, answer) >= overlap:
-                            key = (row + int(doc), item)
+                            key = (row + int(doc[at + k]), item)
                             best[key] = max(best.get(key, (0.0, 0.0, 0.0)), (min(score, 1.0), question, answer))
             rows = pa.array([k for k, _ in best], pa.int64())
             values = np.array(list(best.values())).reshape(-1, 3)

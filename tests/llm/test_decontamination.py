@@ -11,15 +11,15 @@ def test_search_finds_what_full_scoring_finds():
     items = [(k, " ".join(rng.choices(words, k=rng.randint(8, 30))), "") for k in range(200)]
     index = BenchmarkIndex(items, min_words=1)
     for threshold in (0.2, 0.4, 0.7):
-        for _ in range(60):
-            terms = np.array(sorted(rng.sample(range(len(index.terms)), rng.randint(0, 40))), int)
-            scores = np.zeros(len(items))
-            for t in terms:
-                scores[index.postings[t].items] += index.postings[t].impacts
-            got = index.search(terms, threshold)
-            sure = {k for k, s in enumerate(scores) if s >= threshold + 1e-9}
-            assert sure <= set(got) <= {k for k, s in enumerate(scores) if s >= threshold - 1e-9}
-            assert all(abs(scores[k] - s) < 1e-9 for k, s in got.items())
+        queries = [np.array(sorted(rng.sample(range(len(index.terms)), rng.randint(0, 40))), int) for _ in range(60)]
+        expected = {}
+        for q, terms in enumerate(queries):
+            _, items_, impacts = index.postings.of(terms)
+            scores = np.bincount(items_, impacts, len(items))
+            expected |= {(q, int(k)): scores[k] for k in np.flatnonzero(scores >= threshold)}
+        passages = np.repeat(np.arange(60), [len(q) for q in queries])
+        got = {(q, k): s for q, k, s in index.search(passages, np.concatenate(queries), 60, threshold)}
+        assert got.keys() == expected.keys() and all(abs(got[k] - expected[k]) < 1e-9 for k in got)
 
 
 def test_planted_items_are_found_and_clean_texts_left_alone(spark):
