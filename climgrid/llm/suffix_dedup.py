@@ -25,11 +25,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from ..session import ship_package, stage
 from ..sources.tables import table_path
 from .textbytes import SpanHasher, text_blocks
 
+#: Columns that describe what was cut from a text, and what is left.
+CUT = {"n_bytes": pa.int64(), "n_removed": pa.int64(), "n_spans": pa.int64(), "kept_sha256": pa.string(), "kept_text": pa.string()}
 SUFFIX = "id long, start int, count int, token1 long, token2 long"
 
 
@@ -176,11 +179,10 @@ def _cut(length: int):
                         removed, spans, end = removed + int(b - a), spans + 1, b
                 kept = b"".join([*kept, data[end:]])
                 rows.append((len(data), removed, spans, hashlib.sha256(kept).hexdigest(), kept.decode(errors="ignore")))
+            columns = zip(*rows, strict=True) if rows else ((),) * len(CUT)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), *(pa.array(c, t) for c, t in zip(zip(*rows, strict=True), (
-                    pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.string()), strict=True))] if rows else
-                [batch.column("id"), *(pa.array([], t) for t in (pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.string()))],
-                ["id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept_text"])
+                [batch.column("id"), *(pa.array(c, t) for c, t in zip(columns, CUT.values(), strict=True)), batch.column("row")],
+                ["id", *CUT, "row"])
     return cut
 
 
@@ -189,20 +191,24 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
 
     Texts are taken as UTF-8 bytes, a null text as an empty one; matches stay
     inside a document, may overlap and may lie in the same document. All copies
-    go, and strings are judged on the input, not on what is left. Returns one row per row of ``docs``: ``id``, ``n_bytes``,
-    ``n_removed``, ``n_spans`` (maximal removed runs), ``kept_sha256`` of the
-    remaining bytes and ``kept_text``, the same without characters that were
-    cut in two. Rows without an id are compared with nothing and stay whole; ids
-    are expected to be unique, and rows that repeat one are taken for copies.
-    Other columns of ``docs`` are not read.
+    go, and strings are judged on the input, not on what is left. Returns one
+    row per row of ``docs``: ``id``, ``n_bytes``, ``n_removed``, ``n_spans``
+    (maximal removed runs), ``kept_sha256`` of the remaining bytes,
+    ``kept_text`` (the same without characters that were cut in two) and
+    ``row``, the other columns of ``docs`` as they were. Rows without an id are
+    compared with nothing and stay whole; ids are expected to be unique, and
+    rows that repeat one are taken for copies.
     """
     ship_package(docs.sparkSession)
-    docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    return docs.join(repeated_ranges(docs, length), "id", "left").mapInArrow(
-        _cut(length), "id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept_text string")
+    others = [F.col(f"`{c}`") for c in docs.columns if c != text_col]
+    docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"), F.struct(*others).alias("row"))
+    marked = docs.join(repeated_ranges(docs.select("id", "text"), length), "id", "left")
+    schema = StructType([StructField("id", LongType()), *(StructField(c, LongType() if t == pa.int64() else StringType())
+                                                          for c, t in CUT.items()), docs.schema["row"]])
+    return marked.mapInArrow(_cut(length), schema)
 
 
 def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
     """What is left of every text of ``documents`` without strings of 400 bytes that stand elsewhere too."""
-    found = remove_repeated_passages(spark.read.parquet(table_path(tables, "documents")))
+    found = remove_repeated_passages(spark.read.parquet(table_path(tables, "documents")).select("doc_id", "text"))
     return found.select(F.col("id").alias("doc_id"), "n_bytes", "n_removed", "n_spans", "kept_sha256")

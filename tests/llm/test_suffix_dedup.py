@@ -29,7 +29,7 @@ def test_removal_equals_brute_force(spark):
     docs = [(k, text(rng.randint(0, 90)) + rng.choice(shared)[rng.randint(0, 9):] + text(rng.randint(0, 60)) + rng.choice(shared))
             for k in range(150)]
     docs += [(200, None), (201, ""), (202, "a" * 39), (203, "z" * 500), (204, "xy" * 300), (205, "short"), (206, docs[0][1])]
-    got = remove_repeated_passages(spark.createDataFrame(docs, "doc_id long, text string"), length=40).drop("kept_text")
+    got = remove_repeated_passages(spark.createDataFrame(docs, "doc_id long, text string"), length=40).drop("kept_text", "row")
     assert {tuple(r) for r in got.collect()} == brute_force(docs, 40)
 
 
