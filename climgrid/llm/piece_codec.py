@@ -28,6 +28,8 @@ from .textbytes import SpanHasher, text_blocks
 
 MARKER = "▁"
 SPACE = 0x20
+#: Text whose equal words are cut once, and bytes of distinct words cut at a time.
+BLOCK_BYTES, CUT_BYTES = 4 << 20, 1 << 18
 
 
 @dataclass
@@ -95,46 +97,48 @@ class PieceCodec:
 
     def _edges(self, data: np.ndarray, stop: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Start, end and id of every piece found in ``data``; id -1 for characters without one."""
-        at = np.flatnonzero((data & 0xC0) != 0x80)
-        width = np.select([data[at] < 0x80, data[at] < 0xE0, data[at] < 0xF0], [1, 2, 3], 4)
-        whole = np.minimum(at + width, stop[at])
-        found = [(at, whole, np.full(len(at), -1))]
-        slot, depth = np.zeros(len(at), np.int32), 0
+        at = np.flatnonzero((data & 0xC0) != 0x80).astype(np.int32)
+        width = np.select([data[at] < 0x80, data[at] < 0xE0, data[at] < 0xF0], [1, 2, 3], 4).astype(np.int32)
+        alone = np.zeros(len(data), np.int32)
+        alone[at] = np.minimum(at + width, stop[at])
+        slot, depth, found = np.zeros(len(at), np.int32), np.int32(0), []
         while len(at):
             going = at + depth < stop[at]
             at, slot = at[going], slot[going]
             child = self.trie.base[slot] + data[at + depth]
             there = self.trie.check[child] == slot
-            at, slot, depth = at[there], child[there], depth + 1
-            ends = self.trie.piece[slot] >= 0
-            found.append((at[ends], at[ends] + depth, self.trie.piece[slot[ends]]))
-        return tuple(np.concatenate(x) for x in zip(*found, strict=True))
+            at, slot, depth = at[there], child[there], depth + np.int32(1)
+            piece = self.trie.piece[slot]
+            ends = np.flatnonzero(piece >= 0)
+            found.append((at[ends], at[ends] + depth, piece[ends]))
+            alone[at[ends][at[ends] + depth == alone[at[ends]]]] = 0
+        lost = np.flatnonzero(alone).astype(np.int32)
+        found.append((lost, alone[lost], np.full(len(lost), -1, np.int32)))
+        return tuple(np.concatenate(x) for x in zip(*reversed(found), strict=True))
 
     def cut(self, data: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Viterbi over all words ``data[first[k]:first[k+1]]`` (none empty) at once: ids, and where each word's begin."""
         lengths = np.diff(first)
-        start, end, piece = self._edges(data, np.repeat(first[1:], lengths))
-        word = np.repeat(np.arange(len(lengths)), lengths)[start]
-        reach = end - first[word]
-        order = np.lexsort((start, word, reach))
-        start, end, piece, word, reach = (x[order] for x in (start, end, piece, word, reach))
+        words = np.repeat(np.arange(len(lengths), dtype=np.int32), lengths)
+        start, end, piece = self._edges(data, np.repeat(first[1:], lengths).astype(np.int32))
+        longest = int(lengths.max(initial=0))
+        reach = (end - first[words[start]]).astype(np.uint16 if longest < 1 << 16 else np.int64)  # NumPy sorts 16 bits fastest
+        order = np.argsort(reach, kind="stable")
+        cuts = np.concatenate(([0], np.cumsum(np.bincount(reach, minlength=longest + 1))))
+        start, end, piece = start[order], end[order], piece[order]
         gain = np.where(piece >= 0, self.scores[piece], self.missing)
         # best[p + word] is the best sum up to byte p of the word: each word has a place for its end, too.
         best = np.full(len(data) + len(lengths), -np.inf)
         best[first[:-1] + np.arange(len(lengths))] = 0
         taken = np.full(len(best), -1)
-        cuts = np.searchsorted(reach, np.arange(1, lengths.max(initial=0) + 2))
+        word = words[start]
         source, target = start + word, end + word
         for a, b in zip(cuts[:-1], cuts[1:], strict=True):
-            if a == b:
-                continue
-            sums = best[source[a:b]] + gain[a:b]
-            places = target[a:b]
-            lead = np.flatnonzero(np.insert(places[1:] != places[:-1], 0, True))
-            most = np.maximum.reduceat(sums, lead)
-            best[places[lead]] = most
-            right = np.flatnonzero(sums == np.repeat(most, np.diff(np.append(lead, b - a))))[::-1]
-            taken[places[right]] = a + right  # of equal sums the longest piece, whose start comes first
+            if a < b:
+                sums = best[source[a:b]] + gain[a:b]
+                np.maximum.at(best, target[a:b], sums)
+                most = np.flatnonzero(sums == best[target[a:b]])[::-1]
+                taken[target[a:b][most]] = a + most  # of equal sums the longest piece, which comes first
         at, owner = first[1:] + np.arange(len(lengths)), np.arange(len(lengths))
         path = []
         while len(at):
@@ -167,7 +171,11 @@ class PieceCodec:
         ends = np.append(first[1:], len(data))
         _, sample, which = np.unique(SpanHasher(data)(first, ends), return_index=True, return_inverse=True)
         words, n = _gather(data, np.append(first, len(data)), sample)
-        ids, begin = self.cut(words, np.concatenate(([0], np.cumsum(n))))
+        places = np.concatenate(([0], np.cumsum(n)))
+        ends = np.unique(np.append(np.searchsorted(places, np.arange(CUT_BYTES, len(words), CUT_BYTES)), len(n)))
+        parts = [self.cut(words[places[a]:places[b]], places[a:b + 1] - places[a]) for a, b in zip([0, *ends[:-1]], ends, strict=True)]
+        ids = np.concatenate([x for x, _ in parts])
+        begin = np.concatenate(([0], np.cumsum(np.concatenate([np.diff(x) for _, x in parts]))))
         ids, n = _gather(ids, begin, which)
         total = np.zeros(len(offsets) - 1, np.int64)
         total[some] = np.add.reduceat(n, np.searchsorted(first, heads)) if len(some) else 0
@@ -208,7 +216,7 @@ def load_codec(path: str) -> PieceCodec:
 def _encode(codec: PieceCodec):
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in text_blocks(batch.column("text")):
+            for block in text_blocks(batch.column("text"), BLOCK_BYTES):
                 ids, begin = codec.encode(block.data, block.offsets)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("id").slice(block.first_row, len(block)), pa.ListArray.from_arrays(
