@@ -29,7 +29,7 @@ START, SYSTEM, USER, ASSISTANT = range(4)
 ROLES = ("", "system", "user", "assistant")
 NEXT = {START: (SYSTEM, USER), SYSTEM: (USER,), USER: (ASSISTANT,), ASSISTANT: (USER,)}
 #: What repairs cost. Naming the role of a turn without a known one costs less than changing one.
-MERGE, RELABEL, NAME, INSERT = 1.0, 2.0, 0.5, 3.0
+MERGE, RELABEL, NAME, INSERT = 1.0, 5.0, 0.5, 3.0
 
 
 def _steps() -> dict[tuple[int, int], tuple[float, bool, tuple[int, ...]]]:

@@ -227,12 +227,15 @@ def _encode(codec: PieceCodec):
 def _decode(codec: PieceCodec):
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            pieces = batch.column("pieces")
-            ids = pieces.flatten().to_numpy()
-            begin = np.concatenate(([0], np.cumsum(pieces.value_lengths().fill_null(0).to_numpy())))
-            data, offsets = codec.decode(ids, begin)
-            texts = pa.LargeStringArray.from_buffers(len(pieces), pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(data))
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pieces, texts.cast(pa.string())], ["id", "pieces", "text"])
+            lengths = batch.column("pieces").value_lengths().fill_null(0).to_numpy()
+            part = np.cumsum(lengths, dtype=np.int64) // CUT_BYTES  # so many pieces, or one longer text, at a time
+            cuts = np.flatnonzero(np.diff(part, prepend=-1))
+            for a, b in zip(cuts, [*cuts[1:], len(part)], strict=True):
+                some = batch.slice(a, b - a)
+                begin = np.concatenate(([0], np.cumsum(lengths[a:b])))
+                data, offsets = codec.decode(some.column("pieces").flatten().to_numpy(), begin)
+                texts = pa.LargeStringArray.from_buffers(b - a, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(data))
+                yield some.append_column("text", texts.cast(pa.string()))
     return decode
 
 
