@@ -19,14 +19,10 @@ west and east neighbours.
 
 from __future__ import annotations
 
-from itertools import combinations
+from functools import lru_cache
 
 import numpy as np
 
-# Triangle-by-donor predicate evaluations per chunk (bounds task memory).
-_CHUNK = 2_000_000
-
-
 def edge_components(i: np.ndarray, j: np.ndarray, group: np.ndarray | None = None) -> np.ndarray:
     """Component index per cell; cells connect when they share an edge.
 
@@ -72,148 +68,92 @@ def edge_components(i: np.ndarray, j: np.ndarray, group: np.ndarray | None = Non
         label = new
 
 
-_TRIPLES: dict[int, np.ndarray] = {}
-
-
-def _triples(n: int) -> np.ndarray:
-    if n not in _TRIPLES:
-        _TRIPLES[n] = np.array(list(combinations(range(n), 3)), dtype=np.int64).reshape(-1, 3)
-    return _TRIPLES[n]
-
-
 def _orient(ax, ay, bx, by, cx, cy):
     return (bx - ax) * (cy - ay) - (by - ay) * (cx - ax)
 
 
-def _empty_circles(tri, x, y, heights):
-    """For CCW triangles ``tri``, whether no point lies strictly inside each
-    (perturbed) circumcircle, decided exactly in int64 arithmetic."""
-    n = len(x)
-    good = np.ones(len(tri), dtype=bool)
-    step = max(1, _CHUNK // max(n, 1))
-    for start in range(0, len(tri), step):
-        t = tri[start:start + step]
-        a, b, c = (t[:, k][:, None] for k in range(3))
-        d = np.arange(n)[None, :]
-        ax, ay = x[a] - x[d], y[a] - y[d]
-        bx, by = x[b] - x[d], y[b] - y[d]
-        cx, cy = x[c] - x[d], y[c] - y[d]
-        m_a = bx * cy - by * cx
-        m_b = ax * cy - ay * cx
-        m_c = ax * by - ay * bx
-        sign = np.zeros(ax.shape, dtype=np.int64)
-        for h in heights:
-            det = (h[a] - h[d]) * m_a - (h[b] - h[d]) * m_b + (h[c] - h[d]) * m_c
-            undecided = sign == 0
-            sign = np.where(undecided, np.sign(det), sign)
-        inside = sign > 0
-        # A triangle's own corners give a zero determinant, never "inside".
-        good[start:start + step] = ~inside.any(axis=1)
-    return good
-
-
-def _ccw_triangles(tri, x, y):
-    """Non-degenerate triples of ``tri``, each turned counter-clockwise."""
-    a, b, c = tri[:, 0], tri[:, 1], tri[:, 2]
-    o = _orient(x[a], y[a], x[b], y[b], x[c], y[c])
-    keep = o != 0
-    tri, o = tri[keep], o[keep]
-    flip = o < 0
-    tri[flip] = tri[flip][:, [0, 2, 1]]
-    return tri
-
-
-def _delaunay_triangles(x, y, lifts):
+def _in_circle(a, b, c, d, x, y, heights):
+    """Whether each point ``d`` lies strictly inside the perturbed circle through the CCW triangle (a, b, c)."""
+    ax, ay = x[a] - x[d], y[a] - y[d]
+    bx, by = x[b] - x[d], y[b] - y[d]
+    cx, cy = x[c] - x[d], y[c] - y[d]
+    m_a = bx * cy - by * cx
+    m_b = ax * cy - ay * cx
+    m_c = ax * by - ay * bx
+    sign = np.zeros(len(d), dtype=np.int64)
+    for h in heights:
+        det = (h[a] - h[d]) * m_a - (h[b] - h[d]) * m_b + (h[c] - h[d]) * m_c
+        sign = np.where(sign == 0, np.sign(det), sign)
+        if sign.all():
+            break
+    return sign > 0
+
+
+def delaunay_triangles(x, y, lifts):
     """All Delaunay triangles (CCW index triples) of the points, exactly.
 
-    ``lifts`` are the perturbation heights in priority order.  A triangle is
-    kept when no other point lies strictly inside its (perturbed)
-    circumcircle.  Degenerate (collinear) triples are never triangles.
+    ``lifts`` are the perturbation heights in priority order.  The
+    triangulation grows from one edge of the convex hull: the third corner
+    on the left of an edge is the point that no other point lies inside the
+    circle of, and the triangle's other edges come next.  The time is
+    proportional to the number of triangles times that of points.
     """
     n = len(x)
     if n < 3:
         return np.zeros((0, 3), dtype=np.int64)
-    tri = _ccw_triangles(_triples(n).copy(), x, y)
-    if len(tri) == 0:
-        return tri
-    return tri[_empty_circles(tri, x, y, [x * x + y * y, *lifts])]
-
-
-def _hull_contains(x, y, px, py):
-    """Whether each point (px, py) lies in the convex hull of (x, y), boundary included."""
-    pts = sorted(set(zip(x.tolist(), y.tolist())))
-    if len(pts) < 3:
-        return np.zeros(len(px), dtype=bool)
-
-    def half(points):
-        out = []
-        for p in points:
-            while len(out) >= 2 and _orient(*out[-2], *out[-1], *p) <= 0:
-                out.pop()
-            out.append(p)
-        return out
-
-    lower, upper = half(pts), half(pts[::-1])
-    hull = np.array(lower[:-1] + upper[:-1], dtype=np.int64)
-    if len(hull) < 3:
-        return np.zeros(len(px), dtype=bool)
-    ax, ay = hull[:, 0][None, :], hull[:, 1][None, :]
-    bx, by = np.roll(hull[:, 0], -1)[None, :], np.roll(hull[:, 1], -1)[None, :]
-    o = _orient(ax, ay, bx, by, np.asarray(px)[:, None], np.asarray(py)[:, None])
-    return (o >= 0).all(axis=1)
-
-
-# Patches with more donors than this search each hole's triangle locally.
-FULL_SEARCH_DONORS = 40
-# Nearest donors whose triples are tried first for a hole.
-LOCAL_DONORS = 12
-
-
-def _containing(tri, x, y, p, q):
-    """Indices of the CCW triangles of ``tri`` containing (p, q), boundary included."""
-    a, b, c = tri[:, 0], tri[:, 1], tri[:, 2]
-    return np.nonzero((_orient(p, q, x[b], y[b], x[c], y[c]) >= 0)
-                      & (_orient(x[a], y[a], p, q, x[c], y[c]) >= 0)
-                      & (_orient(x[a], y[a], x[b], y[b], p, q) >= 0))[0]
-
-
-def _local_triangles(x, y, heights, px, py):
-    """One Delaunay triangle containing each hole (row of -1 where none).
-
-    Triangles found for earlier holes are tried first; otherwise triples of
-    the hole's nearest donors that contain it are tested with the exact
-    empty-circle predicate against every donor, doubling the candidate set
-    until a triangle is found.  Only triples containing the hole are tested,
-    which is far cheaper than enumerating the whole triangulation.  Any
-    triangle passing the test belongs to the unique perturbed Delaunay
-    triangulation, so the result equals the full search wherever the hole
-    lies in a single triangle (on a shared edge both triangles give the same
-    value).
+    heights = [x * x + y * y, *lifts]
+    first = int(np.lexsort((y, x))[0])
+    second = -1
+    for k in range(n):
+        if (x[k], y[k]) == (x[first], y[first]):
+            continue
+        turn = _orient(x[first], y[first], x[second], y[second], x[k], y[k]) if second >= 0 else -1
+        nearer = abs(x[k] - x[first]) + abs(y[k] - y[first]) < abs(x[second] - x[first]) + abs(y[second] - y[first])
+        if turn < 0 or (turn == 0 and nearer):
+            second = k
+    edges, done, found = [(first, second)] if second >= 0 else [], set(), []
+    while edges:
+        a, b = edges.pop()
+        if (a, b) in done:
+            continue
+        area = _orient(x[a], y[a], x[b], y[b], x, y)
+        left = np.nonzero(area > 0)[0]
+        if not len(left):
+            continue
+        # The largest angle over the edge, up to rounding and ties; the exact test settles those.
+        cosine = (x[a] - x[left]) * (x[b] - x[left]) + (y[a] - y[left]) * (y[b] - y[left])
+        c = int(left[np.argmin(cosine / area[left])])
+        while (inside := _in_circle(a, b, c, left, x, y, heights)).any():
+            c = int(left[np.argmax(inside)])
+        found.append((a, b, c))
+        done.update(((a, b), (b, c), (c, a)))
+        edges += [(c, b), (a, c)]
+    return np.array(found, dtype=np.int64).reshape(-1, 3)
+
+
+@lru_cache(maxsize=2048)
+def _hole_weights(donors: bytes, holes: bytes):
+    """For each hole the corners of its triangle (-1: outside the hull), their weights, and the weights' sum.
+
+    Kept for the process: the same mask comes back on other days, in other
+    variables and, if it is on a regular part of the grid, at other places.
     """
-    n = len(x)
-    found = np.zeros((0, 3), dtype=np.int64)
-    out = np.full((len(px), 3), -1, dtype=np.int64)
-    for k in range(len(px)):
-        p, q = int(px[k]), int(py[k])
-        if len(found):
-            hit = _containing(found, x, y, p, q)
-            if len(hit):
-                out[k] = found[hit[0]]
-                continue
-        near = np.argsort((x - p) ** 2 + (y - q) ** 2, kind="stable")
-        m = min(n, LOCAL_DONORS)
-        while True:
-            tri = _ccw_triangles(near[:m][_triples(m)], x, y)
-            tri = tri[_containing(tri, x, y, p, q)]
-            good = tri[_empty_circles(tri, x, y, heights)] if len(tri) else tri
-            if len(good):
-                out[k] = good[0]
-                found = np.concatenate([found, good])
-                break
-            if m == n:
-                break
-            m = min(n, 2 * m)
-    return out
+    x, y, i, j = np.frombuffer(donors, dtype=np.int64).reshape(4, -1)
+    px, py = np.frombuffer(holes, dtype=np.int64).reshape(2, -1)
+    order = np.argsort(py, kind="stable")
+    corners = np.full((len(px), 3), -1, dtype=np.int64)
+    weights = np.zeros((len(px), 3), dtype=np.int64)
+    for t in delaunay_triangles(x, y, [i * i + j * j, i * i, i * j]):
+        (ax, bx, cx), (ay, by, cy) = x[t], y[t]
+        low, high = np.searchsorted(py[order], [min(ay, by, cy), max(ay, by, cy) + 1])
+        some = order[low:high]
+        qx, qy = px[some], py[some]
+        own = np.stack([_orient(qx, qy, bx, by, cx, cy), _orient(ax, ay, qx, qy, cx, cy),
+                        _orient(ax, ay, bx, by, qx, qy)], axis=1)
+        inside = (own >= 0).all(axis=1)
+        corners[some[inside]] = t
+        weights[some[inside]] = own[inside]
+    return corners, weights, weights.sum(axis=1)
 
 
 def delaunay_interpolate(hx, hy, dx, dy, di, dj, dv):
@@ -222,48 +162,20 @@ def delaunay_interpolate(hx, hy, dx, dy, di, dj, dv):
     ``hx, hy`` are hole coordinates and ``dx, dy`` donor coordinates, all as
     integers on the 1/8-degree lattice (x = longitude, y = latitude);
     ``di, dj`` are donor grid positions used for tie-breaking and ``dv`` the
-    donor values.  Small patches enumerate the whole triangulation; larger
-    ones first drop holes outside the donors' hull, then search each hole's
-    triangle locally.
+    donor values.
     """
-    nh = len(hx)
-    out = np.full(nh, np.nan)
-    if nh == 0 or len(dx) < 3:
+    out = np.full(len(hx), np.nan)
+    if len(hx) == 0 or len(dx) < 3:
         return out
-    x = np.asarray(dx, dtype=np.int64)
-    y = np.asarray(dy, dtype=np.int64)
-    ii = np.asarray(di, dtype=np.int64)
-    jj = np.asarray(dj, dtype=np.int64)
-    lifts = [ii * ii + jj * jj, ii * ii, ii * jj]
+    x, y, i, j, px, py = (np.asarray(c, dtype=np.int64) for c in (dx, dy, di, dj, hx, hy))
+    x0, y0 = x.min(), y.min()
+    if np.ptp(x - 2 * j) == 0 and np.ptp(y - 2 * i) == 0:
+        # Moving a regular patch changes the perturbation by a linear term only, which no circle test sees.
+        i, j = i - i.min(), j - j.min()
+    corners, weights, total = _hole_weights(np.stack([x - x0, y - y0, i, j]).tobytes(), np.stack([px - x0, py - y0]).tobytes())
     v = np.asarray(dv, dtype=np.float64)
-    if len(x) > FULL_SEARCH_DONORS:
-        hx = np.asarray(hx, dtype=np.int64)
-        hy = np.asarray(hy, dtype=np.int64)
-        todo = np.nonzero(_hull_contains(x, y, hx, hy))[0]
-        tri = _local_triangles(x, y, [x * x + y * y, *lifts], hx[todo], hy[todo])
-        for k, (a, b, c) in zip(todo, tri):
-            if a < 0:
-                continue
-            px, py = int(hx[k]), int(hy[k])
-            area = _orient(x[a], y[a], x[b], y[b], x[c], y[c])
-            la = _orient(px, py, x[b], y[b], x[c], y[c])
-            lb = _orient(x[a], y[a], px, py, x[c], y[c])
-            lc = _orient(x[a], y[a], x[b], y[b], px, py)
-            out[k] = (la * v[a] + lb * v[b] + lc * v[c]) / area
-        return out
-    tri = _delaunay_triangles(x, y, lifts)
-    if len(tri) == 0:
-        return out
-    a, b, c = tri[:, 0], tri[:, 1], tri[:, 2]
-    area = _orient(x[a], y[a], x[b], y[b], x[c], y[c])
-    for k in range(nh):
-        px, py = int(hx[k]), int(hy[k])
-        la = _orient(px, py, x[b], y[b], x[c], y[c])
-        lb = _orient(x[a], y[a], px, py, x[c], y[c])
-        lc = _orient(x[a], y[a], x[b], y[b], px, py)
-        inside = np.nonzero((la >= 0) & (lb >= 0) & (lc >= 0))[0]
-        if len(inside) == 0:
-            continue
-        t = inside[0]
-        out[k] = (la[t] * v[a[t]] + lb[t] * v[b[t]] + lc[t] * v[c[t]]) / area[t]
+    inside = corners[:, 0] >= 0
+    a, b, c = corners[inside].T
+    la, lb, lc = weights[inside].T
+    out[inside] = (la * v[a] + lb * v[b] + lc * v[c]) / total[inside]
     return out

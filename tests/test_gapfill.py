@@ -1,3 +1,6 @@
+import time
+from itertools import combinations
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
@@ -162,20 +165,54 @@ def test_donors_exclude_holes_and_other_variables(spark):
     assert all(r["variable"] == "tas" and r["value"] == plane(r["i"], r["j"], 1) for r in donors)
 
 
-def test_local_triangle_search_equals_full_enumeration(monkeypatch):
-    from climgrid.operators import triangulation as TR
+def inside_circle(p, q, r, s, height):
+    """Sign of the lifted orientation of four points, by plain integers."""
+    rows = [(a[0] - s[0], a[1] - s[1], height(a) - height(s)) for a in (p, q, r)]
+    (a, b, c), (d, e, f), (g, h, i) = rows
+    return a * (e * i - f * h) - b * (d * i - f * g) + c * (d * h - e * g)
+
+
+def full_enumeration(holes, donors, values):
+    """Test every triple of donors against every donor; points are (x, y, i, j)."""
+    heights = (lambda p: p[0] ** 2 + p[1] ** 2, lambda p: p[2] ** 2 + p[3] ** 2, lambda p: p[2] ** 2, lambda p: p[2] * p[3])
+    turn = lambda p, q, r: (q[0] - p[0]) * (r[1] - p[1]) - (q[1] - p[1]) * (r[0] - p[0])
+    out = [np.nan] * len(holes)
+    for t in combinations(range(len(donors)), 3):
+        p, q, r = (donors[k] for k in t)
+        area = turn(p, q, r)
+        if area < 0:
+            t, (q, r), area = (t[0], t[2], t[1]), (r, q), -area
+        if area == 0:
+            continue
+        inside = [k for k, h in enumerate(holes) if min(turn(h, q, r), turn(p, h, r), turn(p, q, h)) >= 0]
+        if not inside or any(next((v for h in heights if (v := inside_circle(p, q, r, s, h))), 0) > 0 for s in donors):
+            continue
+        for k in inside:
+            h = holes[k]
+            out[k] = (turn(h, q, r) * values[t[0]] + turn(p, h, r) * values[t[1]] + turn(p, q, h) * values[t[2]]) / area
+    return out
+
+
+def test_interpolation_equals_full_enumeration():
     rng = np.random.default_rng(7)
-    for _ in range(30):
-        h, w = rng.integers(4, 10), rng.integers(4, 10)
+    for _ in range(25):
+        h, w = rng.integers(3, 7), rng.integers(3, 7)
         ii, jj = (a.ravel() for a in np.meshgrid(np.arange(h), np.arange(w), indexing="ij"))
         hole = rng.random(len(ii)) < rng.uniform(0.2, 0.7)
         if not hole.any() or (~hole).sum() < 3:
             continue
-        x, y, v = 2 * jj + 801, 2 * ii + 481, rng.normal(size=len(ii))
-        d = ~hole
-        args = (x[hole], y[hole], x[d], y[d], ii[d], jj[d], v[d])
-        monkeypatch.setattr(TR, "FULL_SEARCH_DONORS", 10 ** 9)
-        full = TR.delaunay_interpolate(*args)
-        monkeypatch.setattr(TR, "FULL_SEARCH_DONORS", 0)
-        local = TR.delaunay_interpolate(*args)
-        np.testing.assert_allclose(local, full, rtol=0, atol=1e-9)
+        x, y, v, d = 2 * jj + 801, 2 * ii + 481, rng.normal(size=len(ii)), ~hole
+        got = delaunay_interpolate(x[hole], y[hole], x[d], y[d], ii[d], jj[d], v[d])
+        points = list(zip(x.tolist(), y.tolist(), ii.tolist(), jj.tolist()))
+        expected = full_enumeration([p for p, m in zip(points, hole) if m], [p for p, m in zip(points, hole) if not m], v[d])
+        np.testing.assert_allclose(got, expected, rtol=0, atol=1e-9)
+
+
+@pytest.mark.parametrize("side, seconds", [(40, 0.5), (300, 30)])
+def test_solid_holes_of_any_size_are_filled(side, seconds):
+    i, j = (a.ravel() for a in np.mgrid[0:side + 2, 0:side + 2])
+    ring = (i % (side + 1) == 0) | (j % (side + 1) == 0)
+    began = time.process_time()
+    got = delaunay_interpolate(2 * j[~ring] + 1, 2 * i[~ring] + 1, 2 * j[ring] + 1, 2 * i[ring] + 1, i[ring], j[ring], 3.0 * i[ring] + j[ring])
+    assert time.process_time() - began < seconds
+    np.testing.assert_allclose(got, 3.0 * i[~ring] + j[~ring])
