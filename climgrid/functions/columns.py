@@ -53,9 +53,9 @@ def prepare_weight_longitude(x) -> Column:
     return F.when(x == F.lit(180.125), F.lit(-179.875)).otherwise(x)
 
 
-def kelvin_to_celsius(v) -> Column:
-    """Subtract 273.15 in the column's own precision before a threshold test."""
-    return _col(v) - F.lit(KELVIN_OFFSET)
+def kelvin_to_celsius(v, dtype: str = "double") -> Column:
+    """Subtract 273.15 before a threshold test, in the precision of ``dtype``: ``float`` keeps a FLOAT column one."""
+    return _col(v).cast(dtype) - F.lit(KELVIN_OFFSET).cast(dtype)
 
 
 def season_of(month) -> Column:

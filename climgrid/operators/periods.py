@@ -79,12 +79,13 @@ def add_baseline(pattern_mean: DataFrame, baseline: DataFrame, pairs: DataFrame,
 
     Baseline longitudes above 180 are moved to the -180..180 convention
     first, so a 0..360 baseline still meets its pattern.  Cells without a
-    baseline, and baselines without a pattern, drop out.
+    baseline, and baselines without a pattern, drop out.  The sum is NULL if
+    either value is NULL or NaN.
     """
     base = (baseline.withColumn("lon", C.standardize_longitude("lon"))
                     .select("baseline_model", "season", "lat", "lon",
-                            C.mask_invalid("tas").alias("_base")))
+                            F.col("tas").alias("_base")))
     paired = pattern_mean.join(broadcast_if_small(pairs), ["model"])
     return (paired.join(base, ["baseline_model", "season", "lat", "lon"])
-                  .withColumn(value, F.col(value) + F.col("_base"))
+                  .withColumn(value, F.nullif(F.col(value) + F.col("_base"), F.lit(float("nan"))))
                   .drop("_base"))

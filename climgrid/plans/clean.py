@@ -51,12 +51,13 @@ def clean_pattern(raw: DataFrame, gridsize: float = 0.25, minlat: float = -85.0,
     return grid.standardize_longitude(filled, "lon")
 
 
-def validation_reason(df: DataFrame) -> DataFrame:
+def validation_reason(df: DataFrame, coordinates: bool = True) -> DataFrame:
     """Add ``reason``: the first failed validation rule of each row, or NULL.
 
     Rules in order: a NULL key column, a day outside 1..366, a month outside
     1..12, a coordinate that is not an odd multiple of 1/8 degree, and a
-    latitude beyond the poles.  Missing measures are not failures.
+    latitude beyond the poles; the last two only with ``coordinates``.  Missing
+    measures are not failures.
     """
     keys = ["rcp", "model", "member", "year", "month", "day", "lat", "lon"]
     null_key = F.lit(False)
@@ -67,24 +68,24 @@ def validation_reason(df: DataFrame) -> DataFrame:
         eighths = F.col(c) * 8
         return (eighths != F.floor(eighths)) | (F.pmod(eighths, F.lit(2.0)) != 1)
 
-    return df.withColumn(
-        "reason",
-        F.when(null_key, "null_key")
-         .when((F.col("day") < 1) | (F.col("day") > 366), "bad_day")
-         .when((F.col("month") < 1) | (F.col("month") > 12), "bad_month")
-         .when(off_lattice("lat") | off_lattice("lon"), "off_grid")
-         .when(F.abs(F.col("lat")) > 90, "bad_lat"))
+    reason = (F.when(null_key, "null_key")
+               .when((F.col("day") < 1) | (F.col("day") > 366), "bad_day")
+               .when((F.col("month") < 1) | (F.col("month") > 12), "bad_month"))
+    if coordinates:
+        reason = (reason.when(off_lattice("lat") | off_lattice("lon"), "off_grid")
+                        .when(F.abs(F.col("lat")) > 90, "bad_lat"))
+    return df.withColumn("reason", reason)
 
 
 def ingest_daily_grid(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split delivered rows into (landed, quarantined).
 
-    Landed rows are the current rows that pass validation, with invalid
-    measures masked and longitudes standardized; quarantined rows are every
+    Landed rows are the current rows with whole keys and possible days and
+    months, wherever their cells lie, with invalid measures masked and longitudes standardized; quarantined rows are every
     failing input row with its reason.
     """
-    quarantine = validation_reason(raw).filter(F.col("reason").isNotNull())
-    cur = validation_reason(current_grid(raw))
+    quarantine = validation_reason(raw, coordinates=False).filter(F.col("reason").isNotNull())
+    cur = validation_reason(current_grid(raw), coordinates=False)
     landed = grid.mask_invalid(cur.filter(F.col("reason").isNull()).drop("reason"))
     landed = landed.withColumn("lon", C.standardize_longitude("lon"))
     return landed, quarantine

@@ -16,5 +16,3 @@ FROM current
 WHERE rcp IS NOT NULL AND model IS NOT NULL AND member IS NOT NULL AND year IS NOT NULL
   AND month IS NOT NULL AND day IS NOT NULL AND lat IS NOT NULL AND lon IS NOT NULL
   AND day BETWEEN 1 AND 366 AND month BETWEEN 1 AND 12
-  AND lat * 8 = floor(lat * 8) AND ((lat * 8) % 2 + 2) % 2 = 1
-  AND lon * 8 = floor(lon * 8) AND ((lon * 8) % 2 + 2) % 2 = 1 AND abs(lat) <= 90

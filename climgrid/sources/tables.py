@@ -8,7 +8,9 @@ Parquet scan because the readers return plain ``spark.read`` DataFrames.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from ..schemas import TABLES
 
@@ -30,6 +32,16 @@ def read_table(spark: SparkSession, root: str, name: str,
     return spark.read.schema(schema).parquet(path)
 
 
+def read_if_written(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read a Parquet table that may not exist yet; a missing path gives an empty table, any other error is raised."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def daily_grid(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "daily_grid")
 

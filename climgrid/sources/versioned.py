@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..operators.current import current_rows
+from .tables import read_if_written
 
 LOG_SCHEMA = T.StructType([T.StructField("batch_id", T.LongType()),
                            T.StructField("version", T.LongType()),
@@ -38,10 +39,8 @@ class VersionedTable:
         return f"{self.root}/_commits"
 
     def commits(self) -> DataFrame:
-        try:
-            return self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path)
-        except Exception:
-            return self.spark.createDataFrame([], LOG_SCHEMA)
+        """All commits; empty only if nothing was ever committed."""
+        return read_if_written(self.spark, self.log_path, LOG_SCHEMA)
 
     def last_commit(self):
         rows = self.commits().orderBy(F.col("version").desc()).limit(1).collect()
@@ -72,7 +71,7 @@ class VersionedTable:
         union = self.read().select(*cols).unionByName(batch.select(*cols))
         merged = current_rows(union, self.key, self.order)
         path = f"{self.root}/v{version:08d}-b{batch_id}"
-        writer = merged.repartition(*self.partitions) if self.partitions else merged
+        writer = merged.hint("rebalance", *self.partitions) if self.partitions else merged
         writer = writer.write.mode("overwrite")
         if self.partitions:
             writer = writer.partitionBy(*self.partitions)

@@ -1,5 +1,3 @@
-import math
-
 from pyspark.sql import functions as F
 
 from climgrid.functions import columns as C
@@ -66,8 +64,8 @@ def test_provenance_overrides_static(spark):
 
 
 def test_kelvin_constant_in_column_precision(spark):
-    df = spark.createDataFrame([(273.15,)], "v float")
-    # subtraction in single precision gives exactly 0 for a float 273.15
-    out = df.select((F.col("v") - F.lit(273.15).cast("float")).alias("c")).first()["c"]
-    assert out == 0.0
-    assert not math.isnan(out)
+    df = spark.createDataFrame([(273.15, 300.0), (None, None)], "f float, d double")
+    out = df.select(C.kelvin_to_celsius("f", "float").alias("f"), C.kelvin_to_celsius("d").alias("d"))
+    assert out.dtypes == [("f", "float"), ("d", "double")]
+    first, second = out.collect()
+    assert first.f == 0.0 and abs(first.d - 26.85) < 1e-9 and second.f is None and second.d is None
