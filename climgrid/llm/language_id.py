@@ -58,10 +58,10 @@ class WordCrf:
             total[:, label] += np.bincount(word, self.weights[gram, label], len(own))
         return total
 
-    def marginals(self, scores: np.ndarray, real: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def marginals(self, scores: np.ndarray, real: np.ndarray, count_steps: bool = True) -> tuple[np.ndarray, np.ndarray | None]:
         """Forward-backward over chains (chain, word, label); words where ``real`` is false are padding at the end.
 
-        Returns each word's label probabilities and the expected number of each step.
+        Returns each word's label probabilities and, with ``count_steps``, the expected number of each step.
         """
         local = np.exp(scores - scores.max(2, keepdims=True))
         local[~real] = 1
@@ -76,6 +76,8 @@ class WordCrf:
             back[:, k] = np.where(real[:, k + 1, None], x / x.sum(1, keepdims=True), 1)
         likely = ahead * back
         likely /= likely.sum(2, keepdims=True)
+        if not count_steps:
+            return likely, None
         taken = np.einsum("ckl,lm,ckm->cklm", ahead[:, :-1], step, local[:, 1:] * back[:, 1:])
         taken /= taken.sum((2, 3), keepdims=True)
         return likely, taken[real[:, 1:]].sum(0)
@@ -140,7 +142,7 @@ def _label(model: WordCrf):
                 at[~real] = 0
                 sums, words = np.zeros((len(block), len(model.labels))), np.zeros((len(block), len(model.labels)), int)
                 if len(starts):
-                    likely, _ = model.marginals(model.scores(*word_features(block, starts, ends))[at], real)
+                    likely, _ = model.marginals(model.scores(*word_features(block, starts, ends))[at], real, count_steps=False)
                     doc = np.repeat(np.arange(len(block)), counts)
                     for k in range(len(model.labels)):
                         sums[:, k] = np.bincount(doc, likely[:, :, k][real], len(block))

@@ -29,7 +29,7 @@ from .textbytes import SpanHasher, text_blocks
 MARKER = "▁"
 SPACE = 0x20
 #: Text whose equal words are cut once, and bytes of distinct words cut at a time.
-BLOCK_BYTES, CUT_BYTES = 4 << 20, 1 << 18
+BLOCK_BYTES, CUT_BYTES = 1 << 20, 1 << 17
 
 
 @dataclass

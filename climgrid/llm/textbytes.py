@@ -16,7 +16,8 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 2 << 20
+#: The working arrays of an operator take up to a hundred times as much.
+BLOCK_BYTES = 1 << 19
 _U64 = np.uint64
 _BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 
