@@ -67,3 +67,24 @@ def change_from_historical(results: DataFrame, historical: str = "1986-2005",
             .select(fut["indicator"], fut["model"], fut["member"], fut["pername"],
                     fut["season"], fut["region"],
                     (fut["value"] - base["_base"]).alias("delta")))
+
+
+def change_agreement(deltas: DataFrame, zero: float = 1e-9) -> DataFrame:
+    """Mean change over models, its spread between models and between members, and the models' agreement.
+
+    Each model counts once, as the mean of its members. ``agreement`` is the share
+    of models whose change has the sign of the mean; within ``zero`` of 0 there is no sign.
+    """
+    group = ("indicator", "pername", "season", "region")
+    d, change, mean = F.col("delta"), F.col("change"), F.col("mean_change")
+    models = (deltas.filter(d.isNotNull()).groupBy(*group, "model")
+              .agg(F.count("*").alias("n"), F.avg(d).alias("change"),
+                   F.when(F.count("*") >= 2, F.var_samp(d)).alias("variance")))
+    out = models.groupBy(*group).agg(
+        F.count("*").alias("n_models"), F.sum("n").alias("n_members"), F.avg(change).alias("mean_change"),
+        F.when(F.count("*") >= 2, F.stddev_samp(change)).alias("model_sd"),
+        F.sqrt(F.avg("variance")).alias("member_sd"),
+        F.count_if(change > zero).alias("up"), F.count_if(change < -zero).alias("down"))
+    same = (F.when(mean > zero, F.col("up")).when(mean < -zero, F.col("down"))
+             .otherwise(F.col("n_models") - F.col("up") - F.col("down")))
+    return out.withColumn("agreement", same / F.col("n_models")).drop("up", "down")

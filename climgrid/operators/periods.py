@@ -58,18 +58,30 @@ def complete_periods(present: DataFrame, periods: DataFrame,
                 .select("variable", *scenario, "pername"))
 
 
+def complete_for_all(complete: DataFrame, variables, scenario=SCENARIO) -> DataFrame:
+    """(scenario, pername) complete for every one of ``variables``."""
+    return (complete.filter(F.col("variable").isin(list(variables)))
+                    .groupBy(*scenario, "pername").agg(F.count_distinct("variable").alias("_n"))
+                    .filter(F.col("_n") == len(set(variables))).drop("_n"))
+
+
+def in_complete_periods(annual_long: DataFrame, periods: DataFrame, complete: DataFrame,
+                        scenario=SCENARIO) -> DataFrame:
+    """Annual rows attached to each complete period of their variable that lists their year."""
+    return (assign_periods(annual_long, periods)
+            .join(complete, ["variable", *scenario, "pername"], "left_semi"))
+
+
 def period_mean(annual_long: DataFrame, periods: DataFrame, complete: DataFrame,
-                scenario=SCENARIO, cell=("lat", "lon")) -> DataFrame:
+                scenario=SCENARIO, cell=("lat", "lon"), dims=("season",)) -> DataFrame:
     """Mean of each cell's annual values over each complete period.
 
     ``annual_long`` has columns scenario, ``year``, cell, ``indicator``,
-    ``variable``, ``season`` and ``value``.  NULL annual values are skipped;
+    ``variable``, ``dims`` and ``value``.  NULL annual values are skipped;
     a cell whose values are all NULL gets NULL.
     """
-    py = broadcast_if_small(period_years(periods))
-    assigned = annual_long.join(py, ["rcp", "year"])
-    kept = assigned.join(complete, ["variable", *scenario, "pername"], "left_semi")
-    return (kept.groupBy("indicator", "variable", *scenario, "pername", *cell, "season")
+    kept = in_complete_periods(annual_long, periods, complete, scenario)
+    return (kept.groupBy("indicator", "variable", *scenario, "pername", *cell, *dims)
                 .agg(F.avg("value").alias("value")))
 
 

@@ -94,6 +94,21 @@ def level_weights(weights: DataFrame, levels) -> DataFrame:
     return weights.select("lat", "lon", F.inline(parts))
 
 
+def people_or_area(weights: DataFrame, levels) -> DataFrame:
+    """Long weights like :func:`level_weights`: population where a region has any, else area.
+
+    Missing and negative population counts as 0; ``aggwt`` names the weight used.
+    """
+    pop = F.when(F.isnan("popwt") | (F.col("popwt") < 0), 0.0).otherwise(F.coalesce("popwt", F.lit(0.0)))
+    stacked = F.array(*[F.struct(F.lit(lev).alias("agglev"), F.col(lev).alias("region")) for lev in levels])
+    long = weights.select("lat", "lon", F.col("areawt").alias("_area"), pop.alias("_pop"), F.inline(stacked))
+    counted = long.groupBy("agglev", "region").agg((F.max("_pop") > 0).alias("_counted"))
+    return (long.join(broadcast_if_small(counted), ["agglev", "region"])
+            .select("lat", "lon", "agglev", "region",
+                    F.when(F.col("_counted"), "popwt").otherwise("areawt").alias("aggwt"),
+                    F.when(F.col("_counted"), F.col("_pop")).otherwise(F.col("_area")).alias("w")))
+
+
 def weighted_region_mean(values: DataFrame, weights_long: DataFrame, keys,
                          value: str = "value", renormalize: bool = False) -> DataFrame:
     """Weighted mean of ``value`` per ``keys`` and region.

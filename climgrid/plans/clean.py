@@ -27,8 +27,7 @@ def clean_grid(raw: DataFrame, variables=VARIABLES, reorder: bool = True,
                maxlat: float = 85.0) -> DataFrame:
     """The analysis-ready daily grid, one row per current row."""
     present = [v for v in variables if v in raw.columns]
-    cols = [c for c in CLEAN_COLUMNS if c in raw.columns and
-            (c not in VARIABLES or c in present)]
+    cols = [c for c in CLEAN_COLUMNS if c in raw.columns and c not in VARIABLES] + present
     # The current rows feed the hole search, the donor search and the output:
     # staged once in the shared folder, the delivered grid is read and
     # shuffled only once and the lineage is cut there.

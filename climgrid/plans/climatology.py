@@ -64,6 +64,15 @@ def regional(values: DataFrame, weights_long: DataFrame, keys) -> DataFrame:
     return R.weighted_region_mean(values, weights_long, keys)
 
 
+def annual_region_series(raw: DataFrame, weights: DataFrame) -> DataFrame:
+    """Yearly regional means of each indicator; ``weights`` are clipped to the grid already."""
+    annual = I.stack_years(clean_grid(raw, reorder=False))
+    out = R.weighted_region_mean(annual, R.level_weights(weights, [("hierid", "areawt")]),
+                                 ["indicator", *SCENARIO, "year", "season"])
+    return out.select("indicator", *SCENARIO, "year", "season",
+                      F.col("region").alias("hierid"), "value")
+
+
 def pattern_period_grid(pattern: DataFrame, periods: DataFrame) -> DataFrame:
     """Cleaned pattern day means averaged over each complete period's years."""
     cleaned = clean_pattern(pattern)

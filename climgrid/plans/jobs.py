@@ -334,11 +334,7 @@ def product_gridded_sample(spark: SparkSession, root: str) -> DataFrame:
 def annual_region_series(spark: SparkSession, root: str) -> DataFrame:
     """Yearly area-weighted regional series of each indicator."""
     raw = T.daily_grid(spark, root)
-    annual = I.stack_years(CL.clean_grid(raw, reorder=False))
-    wl = R.level_weights(_weights_on_grid(spark, root, raw), REGION_LEVEL)
-    out = R.weighted_region_mean(annual, wl, ["indicator", *SCENARIO, "year", "season"])
-    return out.select("indicator", *SCENARIO, "year", "season",
-                      F.col("region").alias("hierid"), "value")
+    return CM.annual_region_series(raw, _weights_on_grid(spark, root, raw))
 
 
 # -------------------------------------------------------------------- weights
@@ -478,7 +474,8 @@ def input_audit(spark: SparkSession, root: str) -> DataFrame:
 def scenario_sweep(spark: SparkSession, root: str) -> DataFrame:
     """Every job of the product axes, regional and gridded, in one run."""
     return SC.scenario_sweep(T.daily_grid(spark, root), T.period_defs(spark, root),
-                             T.segment_weights(spark, root))
+                             T.segment_weights(spark, root),
+                             report=new_work_path(spark, "incomplete_periods"))
 
 
 # ------------------------------------------------------------------ patterns

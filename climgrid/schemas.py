@@ -18,6 +18,9 @@ DAILY_GRID = _struct(
     ("lon", D), ("tas", D), ("tasmin", D), ("tasmax", D),
     ("source_file", S), ("ingested_at", T.TimestampType()))
 
+# Whole multi-year periods over few cells, with daily precipitation after the temperatures.
+PERIOD_GRID = T.StructType([*DAILY_GRID[:-2], T.StructField("pr", D), *DAILY_GRID[-2:]])
+
 FILE_CATALOG = _struct(
     ("file_id", L), ("path", S), ("rcp", S), ("model", S), ("member", S),
     ("year", I), ("calendar", S), ("variables", T.ArrayType(S)),
@@ -42,6 +45,7 @@ PATTERN_PAIRS = _struct(("model", S), ("baseline_model", S))
 
 TABLES = {
     "daily_grid": DAILY_GRID,
+    "period_grid": PERIOD_GRID,
     "file_catalog": FILE_CATALOG,
     "pattern_grid": PATTERN_GRID,
     "baseline_grid": BASELINE_GRID,

@@ -46,6 +46,10 @@ def daily_grid(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "daily_grid")
 
 
+def period_grid(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "period_grid")
+
+
 def file_catalog(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "file_catalog")
 
