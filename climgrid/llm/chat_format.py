@@ -22,8 +22,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import ship_package, stage
+from ..session import stage
 from ..sources.tables import table_path
+from .textbytes import prepare_workers
 
 START, SYSTEM, USER, ASSISTANT = range(4)
 ROLES = ("", "system", "user", "assistant")
@@ -166,7 +167,7 @@ def format_chats(turns: DataFrame) -> DataFrame:
     made (merged, inserted, relabelled, completed), and ``rendered``. The
     ``rendered`` texts of a conversation, joined in the order of ``part`` and ``place``, are its transcript.
     """
-    ship_package(turns.sparkSession)
+    prepare_workers(turns.sparkSession)
     turns = turns.select(F.col("conv_id").cast("long").alias("conv"), F.col("turn").cast("long"), "role", "text")
     order = ["conv", "turn", "role", F.xxhash64("text")]
     schema = "conv long, turn long, role string, text string, part int, place long"

@@ -18,9 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import ship_package
 from ..sources.tables import table_path
-from .textbytes import ALNUM_WORDS, SpanHasher, run_hashes, text_blocks, word_spans
+from .textbytes import ALNUM_WORDS, SpanHasher, prepare_workers, run_hashes, text_blocks, word_spans
 
 K1, B = 1.2, 0.75
 #: Items that share one upper bound for each term.
@@ -172,7 +171,7 @@ def contaminated_documents(docs: DataFrame, items: DataFrame, id_col: str = "doc
     The benchmark is cut into indexes of about INDEX_BYTES, the size sent to the
     tasks, and the documents are read once for each.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     items = items.where("item_id is not null").select("item_id", "question", "answer")
     size = items.agg(F.sum(F.coalesce(F.octet_length("question"), F.lit(0)) + F.coalesce(F.octet_length("answer"), F.lit(0)))).first()[0]

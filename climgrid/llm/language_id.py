@@ -17,9 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import ship_package
 from ..sources.tables import table_path
-from .textbytes import LETTER_WORDS, SpanHasher, TextBlock, mix, text_blocks, word_spans
+from .textbytes import LETTER_WORDS, SpanHasher, TextBlock, mix, prepare_workers, text_blocks, word_spans
 
 UNKNOWN = "und"
 #: Words of one chain. Longer texts are labelled chain by chain, to the last word.
@@ -184,7 +183,7 @@ def label_languages(docs: DataFrame, model: WordCrf | None, id_col: str = "doc_i
     letter, and every text if there is no model is ``und`` with a score of 0.
     Other columns of ``docs`` are not read.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     if model is None:
         return docs.select("id", F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"),
@@ -199,7 +198,7 @@ def keep_languages(docs: DataFrame, model: WordCrf | None, text_col: str = "text
     """
     if model is None:
         return docs
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     label = _label(model)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -17,10 +17,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import ship_package, stage
+from ..session import stage
 from ..sources.tables import table_path
 from .components import connected_components
-from .textbytes import SPACED_WORDS, SpanHasher, mix, run_hashes, text_blocks, word_spans
+from .textbytes import SPACED_WORDS, SpanHasher, mix, prepare_workers, run_hashes, text_blocks, word_spans
 
 #: With 14 bands of 3 values, a pair with a similarity of 0.8 shares a table key with a probability of 0.9999.
 BANDS = 14
@@ -160,7 +160,7 @@ def minhash_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     Candidate groups with more than BLOCK_SHINGLES shingles are cut into
     blocks, each pair of blocks being compared in a task of its own.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     sketches = stage(docs.mapInArrow(_sketch(words), "id long, n_shingles long, print binary, bands array<long>"), "sketches")
     equal = sketches.where("print is not null and id is not null").groupBy("print").agg(

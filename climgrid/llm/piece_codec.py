@@ -22,9 +22,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import ship_package
 from ..sources.tables import table_path
-from .textbytes import SpanHasher, text_blocks
+from .textbytes import SpanHasher, prepare_workers, text_blocks
 
 MARKER = "▁"
 SPACE = 0x20
@@ -241,14 +240,14 @@ def _decode(codec: PieceCodec):
 
 def encode_texts(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id`` and ``pieces``, the piece ids of the whole text; none for a null or empty text. Other columns are not read."""
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     return docs.mapInArrow(_encode(load_codec(model_file)), "id long, pieces array<int>")
 
 
 def decode_texts(encoded: DataFrame, model_file: str) -> DataFrame:
     """Add ``text`` to rows of ``id`` and ``pieces``; null pieces give an empty text."""
-    ship_package(encoded.sparkSession)
+    prepare_workers(encoded.sparkSession)
     return encoded.select("id", "pieces").mapInArrow(_decode(load_codec(model_file)), "id long, pieces array<int>, text string")
 
 

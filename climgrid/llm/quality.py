@@ -16,10 +16,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import ship_package, stage
+from ..session import stage
 from ..sources.tables import table_path
 from .logistic import learn, probability
-from .textbytes import SPACED_WORDS, SpanHasher, byte_class, text_blocks, word_spans
+from .textbytes import SPACED_WORDS, SpanHasher, byte_class, prepare_workers, text_blocks, word_spans
 
 #: Kinds of bytes whose share of a text is a feature.
 KINDS = [byte_class(lambda b: chr(b).isdigit() and b < 128), byte_class(lambda b: 65 <= b <= 90),
@@ -80,7 +80,7 @@ def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     empty texts are scored by their form like others. Labels are expected once per id; of
     several, the smallest counts. Groups are summed before they are shuffled, so a site may have any share of the rows.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     docs = docs.select(F.col("id").cast("long"), "text", F.coalesce(F.col("host").cast("string"), F.lit("")).alias("host"),
                        F.coalesce(F.col("path").cast("string"), F.lit("")).alias("path"))
     features = stage(docs.mapInArrow(_form_features, "id long, host string, path string, features array<double>"), "form")

@@ -27,9 +27,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from ..session import ship_package, stage
+from ..session import stage
 from ..sources.tables import table_path
-from .textbytes import SpanHasher, text_blocks
+from .textbytes import SpanHasher, prepare_workers, text_blocks
 
 #: Columns that describe what was cut from a text, and what is left.
 CUT = {"n_bytes": pa.int64(), "n_removed": pa.int64(), "n_spans": pa.int64(), "kept_sha256": pa.string(), "kept_text": pa.string()}
@@ -199,7 +199,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     compared with nothing and stay whole; ids are expected to be unique, and
     rows that repeat one are taken for copies.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     others = [F.col(f"`{c}`") for c in docs.columns if c != text_col]
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"), F.struct(*others).alias("row"))
     marked = docs.join(repeated_ranges(docs.select("id", "text"), length), "id", "left")

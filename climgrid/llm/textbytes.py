@@ -15,13 +15,26 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
 
+from ..session import ship_package
+
+#: Bytes that Spark hands to a Python worker at a time, unless the session sets a bound.
+BATCH_BYTES = 4 << 20
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 #: The working arrays of an operator take up to a hundred times as much.
-BLOCK_BYTES = 1 << 19
+BLOCK_BYTES = 1 << 17
 _U64 = np.uint64
 _BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 
 
+def prepare_workers(spark: SparkSession) -> None:
+    """Ship this package to the workers, and bound batches by bytes: ten thousand texts may take very much memory."""
+    ship_package(spark)
+    if BATCH_SETTING not in spark.conf.getAll:
+        spark.conf.set(BATCH_SETTING, str(BATCH_BYTES))
+
+
 @dataclass
 class TextBlock:
     """Some neighbouring rows of a batch: ``data[offsets[k]:offsets[k+1]]`` is text k."""

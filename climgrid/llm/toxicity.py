@@ -17,10 +17,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import ship_package, stage
+from ..session import stage
 from ..sources.tables import table_path
 from .logistic import SAMPLE_ROWS, learn, probability
-from .textbytes import LETTER_WORDS, SpanHasher, TextBlock, byte_class, hash_word, mix, text_blocks, word_spans
+from .textbytes import LETTER_WORDS, SpanHasher, TextBlock, byte_class, hash_word, mix, prepare_workers, text_blocks, word_spans
 
 OTHER, INSULT, THREAT, TARGET, NEGATION, REPORT = range(6)
 #: Words of each class, in lower case.
@@ -188,7 +188,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     half. Null and empty texts have no clauses and get the score of such texts.
     Other columns of ``docs`` are not read.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     features = stage(docs.mapInArrow(_clause_features(learn_insults(docs, labels)), "id long, features array<double>"), "clauses")
     model = learn(features, labels)

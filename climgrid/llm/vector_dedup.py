@@ -17,9 +17,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import ship_package, stage
+from ..session import stage
 from ..sources.tables import table_path
 from .components import connected_components
+from .textbytes import prepare_workers
 
 LINES = 32
 #: Half a window, in standard deviations of the distance that a pair at the threshold has on a line.
@@ -119,7 +120,7 @@ def link_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
     task, which returns counts and a spanning forest instead of pairs.
     """
     spark = vectors.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     rows = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("vector"))
     rows = stage(rows.mapInArrow(_prepare, "id long, print binary, size int, place double, data binary"), "vectors")
     first = rows.where("id is not null and print is not null").groupBy("print").agg(
