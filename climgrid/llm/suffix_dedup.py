@@ -2,7 +2,8 @@
 
 A suffix is compared by its leading tokens, which are hashes of fixed-length
 pieces of text. Any order of tokens brings equal beginnings side by side, and
-the order of hashes also spreads them evenly. Two tokens have 96 bits together. Suffixes are range-partitioned by
+the order of hashes also spreads them evenly. Both tokens have 64 bits: texts that
+share the first are told apart by the second alone. Suffixes are range-partitioned by
 splitters that Spark samples, each partition is sorted by multikey quicksort
 (one token after the other, among ties only), and neighbours are compared,
 those at the edges of partitions across the boundary.
@@ -33,7 +34,7 @@ from .textbytes import SpanHasher, prepare_workers, text_blocks
 
 #: Columns that describe what was cut from a text, and what is left.
 CUT = {"n_bytes": pa.int64(), "n_removed": pa.int64(), "n_spans": pa.int64(), "kept_sha256": pa.string(), "kept_text": pa.string()}
-SUFFIX = "id long, start int, count int, token1 long, token2 int"
+SUFFIX = "id long, start int, count int, token1 long, token2 long"
 
 
 def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
@@ -49,7 +50,7 @@ def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
 def _suffixes(ids: pa.Array, rows: np.ndarray, starts, counts, token1, token2) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(
         [ids.take(pa.array(rows)), pa.array(starts, pa.int32()), pa.array(counts, pa.int32()),
-         pa.array(token1.view(np.int64)), pa.array((token2 >> np.uint64(32)).astype(np.uint32).view(np.int32))],
+         pa.array(token1.view(np.int64)), pa.array(token2.view(np.int64))],
         ["id", "start", "count", "token1", "token2"])
 
 

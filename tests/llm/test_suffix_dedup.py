@@ -5,6 +5,7 @@ from collections import Counter
 import numpy as np
 
 from climgrid.llm.suffix_dedup import multikey_order, remove_repeated_passages, repeated_passages
+from climgrid.llm.textbytes import SpanHasher
 
 
 def brute_force(docs, length):
@@ -45,6 +46,21 @@ def test_empty_table_repeated_rows_and_null_ids(spark):
     assert sorted((r.id or 0, r.n_removed) for r in got.collect()) == [(0, 0), (1, 12), (1, 12)]
 
 
+def test_different_texts_after_a_shared_passage_stay(spark):
+    # Made-up letters: of many endings, take two whose hashes agree in the upper half, after a beginning
+    # whose hash is so small that it names the whole text.
+    data = np.random.default_rng(3).integers(97, 123, 300_000 * 20, dtype=np.uint8)
+    at = np.arange(0, len(data), 20)
+    hashes = SpanHasher(data)(at, at + 20)
+    order = np.argsort(hashes)
+    upper = hashes[order] >> np.uint64(32)
+    near = int(np.flatnonzero(upper[1:] == upper[:-1])[0])
+    begin, *ends = (data[at[k]:at[k] + 20].tobytes().decode() for k in (order[0], order[near], order[near + 1]))
+    assert ends[0] != ends[1]
+    docs = spark.createDataFrame([(k, begin + end) for k, end in enumerate(ends)], "doc_id long, text string")
+    assert [r.n_removed for r in remove_repeated_passages(docs, length=40).collect()] == [0, 0]
+
+
 def test_multikey_order_sorts_like_tuples():
     rng = np.random.default_rng(1)
     keys = [rng.integers(0, 4, 300) for _ in range(3)]
