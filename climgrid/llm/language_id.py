@@ -139,10 +139,12 @@ def _label(model: WordCrf):
                 at = head[:, None] + np.arange(CHAIN)
                 real = at < np.repeat(first[1:], chains)[:, None]
                 at[~real] = 0
+                certain = np.zeros(len(block))
                 sums, words = np.zeros((len(block), len(model.labels))), np.zeros((len(block), len(model.labels)), int)
                 if len(starts):
                     likely, _ = model.marginals(model.scores(*word_features(block, starts, ends))[at], real, count_steps=False)
                     doc = np.repeat(np.arange(len(block)), counts)
+                    certain = np.bincount(doc, likely.max(2)[real], len(block)) / np.maximum(counts, 1)
                     for k in range(len(model.labels)):
                         sums[:, k] = np.bincount(doc, likely[:, :, k][real], len(block))
                         words[:, k] = np.bincount(doc, (likely.argmax(2) == k)[real], len(block))
@@ -152,13 +154,13 @@ def _label(model: WordCrf):
                 ascii_letters = np.maximum.reduceat(np.append(LETTER_WORDS[block.data] & (block.data < 128), False), block.offsets[:-1])
                 for k in np.flatnonzero(~ascii_letters | (counts == 0)):
                     if not counts[k] or not any(map(str.isalpha, own[k].as_py())):
-                        best[k], score[k], words[k] = -1, 0, 0
+                        best[k], score[k], words[k], certain[k] = -1, 0, 0, 0
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("id").slice(block.first_row, len(block)), pa.array(langs[best], pa.string()),
                      pa.array(np.clip(score, 0, 1)),
                      pa.array([[(model.labels[k], int(n)) for k, n in enumerate(row) if n] for row in words],
-                              pa.map_(pa.string(), pa.int64()))],
-                    ["id", "lang_pred", "score", "words"])
+                              pa.map_(pa.string(), pa.int64())), pa.array(np.clip(certain, 0, 1))],
+                    ["id", "lang_pred", "score", "words", "certainty"])
     return label
 
 
@@ -188,12 +190,13 @@ def label_languages(docs: DataFrame, model: WordCrf | None, id_col: str = "doc_i
     if model is None:
         return docs.select("id", F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"),
                            F.create_map().cast("map<string,long>").alias("words"))
-    return docs.mapInArrow(_label(model), "id long, lang_pred string, score double, words map<string,long>")
+    return docs.mapInArrow(_label(model), "id long, lang_pred string, score double, words map<string,long>, certainty double").drop("certainty")
 
 
 def keep_languages(docs: DataFrame, model: WordCrf | None, text_col: str = "text", min_score: float = 0.5) -> DataFrame:
-    """The rows of ``docs`` whose text has letters and a main language with a score of ``min_score`` or more.
+    """The rows of ``docs`` whose text has letters and words of recognizable languages, of one or of several.
 
+    The mean over all words of each word's highest language probability must be ``min_score`` or more.
     Rows are dropped where they are read: nothing is shuffled or joined. Without a model, all rows stay.
     """
     if model is None:
@@ -204,8 +207,8 @@ def keep_languages(docs: DataFrame, model: WordCrf | None, text_col: str = "text
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = pa.RecordBatch.from_arrays([pa.nulls(len(batch), pa.int64()), batch.column(text_col)], ["id", "text"])
-            good = [(lang != UNKNOWN and score >= min_score) for found in label([texts])
-                    for lang, score in zip(found.column("lang_pred").to_pylist(), found.column("score").to_pylist(), strict=True)]
+            good = [(lang != UNKNOWN and certainty >= min_score) for found in label([texts])
+                    for lang, certainty in zip(found.column("lang_pred").to_pylist(), found.column("certainty").to_pylist(), strict=True)]
             yield batch.filter(pa.array(good, pa.bool_()))
 
     return docs.mapInArrow(keep, docs.schema)

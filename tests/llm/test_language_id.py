@@ -2,7 +2,7 @@ import itertools
 
 import numpy as np
 
-from climgrid.llm.language_id import UNKNOWN, WordCrf, document_languages, label_languages, train_word_crf
+from climgrid.llm.language_id import UNKNOWN, WordCrf, document_languages, keep_languages, label_languages, train_word_crf
 
 ENGLISH = "the cat and the dog were in the house with all of their friends that morning " * 4
 SPANISH = "el gato y la perra estaban en la casa con todos los amigos que tienen aquella tarde " * 4
@@ -38,6 +38,14 @@ def test_code_switched_text_and_odd_texts(spark):
     assert {r.lang_pred for r in label_languages(spark.createDataFrame(docs, "doc_id long, text string"), None).collect()} == {UNKNOWN}
 
 
+def test_evenly_mixed_texts_are_kept(spark):
+    french = "le chat et la souris sont dans une maison avec tous leurs amis depuis ce matin " * 4
+    model = train_word_crf([ENGLISH, SPANISH, french], ["en", "es", "fr"])
+    mixed = " ".join(" ".join(x.split()[:30]) for x in (ENGLISH, SPANISH, french))
+    docs = spark.createDataFrame([(1, mixed), (2, ENGLISH), (3, "12 — 7"), (4, None)], "doc_id long, text string")
+    assert {r.doc_id for r in keep_languages(docs, model).collect()} == {1, 2}
+
+
 def test_held_out_accuracy(spark, data_dir):
     tables = f"{data_dir}/sf0.01"
     truth = {r.doc_id: r.lang for r in spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "lang").collect()}
