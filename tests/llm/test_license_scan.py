@@ -1,3 +1,4 @@
+import math
 import re
 
 from climgrid.llm.license_scan import PHRASES, TEMPLATES, license_labels, scan_licenses
@@ -8,16 +9,27 @@ def words(text):
 
 
 def brute_force(doc_id, text, share=0.8):
-    """Try every phrase at every word, and every template on every line."""
+    """Try every phrase and every template at every word."""
     own = words(text)
     places = [(k, label) for phrase, label in PHRASES.items() for k in range(len(own)) if own[k:k + len(phrase.split())] == phrase.split()]
+    notices = []
+    for label, notice in TEMPLATES:
+        wanted, span = set(words(notice)), math.ceil(1.5 * len(words(notice)))
+        marks = wanted & set(label.split("-"))
+        for other, fewer in TEMPLATES:
+            if other != label and set(words(fewer)) <= wanted:
+                marks |= wanted - set(words(fewer))
+        for k in range(len(own)):
+            near = own[k:k + span]
+            held = wanted & set(near)
+            if near[0] in wanted and marks <= held and len(held) >= share * len(wanted) - 1e-9:
+                end = max(near.index(w) for w in held)
+                if near[0] not in near[1:end + 1]:
+                    notices.append((len(held) / len(wanted), len(held), label, k, k + end))
     found = {}
-    for line in re.split(r"[\n\r]+", text or ""):
-        for label, notice in TEMPLATES:
-            wanted = set(words(notice))
-            part = len(wanted & set(words(line))) / len(wanted)
-            if part >= share - 1e-9:
-                found[label] = max(part, found.get(label, 0))
+    for part, held, label, begin, end in notices:
+        if not any((p, h) > (part, held) and x != label and a <= end and b >= begin for p, h, x, a, b in notices):
+            found[label] = max(part, found.get(label, 0))
     at, base = [k for k, _ in places], {x for _, x in places}
     return (doc_id, len(own), len(at), min(at, default=None), max(at, default=None), ",".join(sorted(base)),
             ",".join(sorted(base | set(found))), 1.0 if at else round(max(found.values(), default=0), 9))
@@ -39,6 +51,20 @@ def test_scan_equals_brute_force_on_odd_texts(spark):
     assert scan_licenses(docs.limit(0), templates).count() == 0
 
 
+def test_notices_get_the_license_they_state(spark):
+    gpl, mit = "This work is licensed under the GNU General Public License, version", "Released under the MIT License."
+    expected = {
+        f"{gpl} 3.": "gpl-3", f"{gpl} 2.": "gpl-2", "Licensed under CC BY 4.0": "cc-by", "Released under the Apache License": "",
+        "This work is licensed under a Creative Commons Attribution 4.0 International License": "cc-by",
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License": "cc-by-sa",
+        f"{gpl} 3. Licensed under the Apache License, Version 2.0": "apache-2,gpl-3",
+        "the license of this work, " * 30 + "version 3 of the general public": "",
+        **{"word " * n + gpl + " 3": "gpl-3" for n in range(40, 120, 7)}, "x " * 70 + mit: "mit"}
+    docs = spark.createDataFrame(list(enumerate(expected)), "doc_id long, text string")
+    got = {r.id: r.labels for r in scan_licenses(docs, spark.createDataFrame(TEMPLATES, "label string, text string")).collect()}
+    assert {text: got[k] for k, text in enumerate(expected)} == expected
+
+
 def test_whole_table_equals_brute_force(spark, folder):
     docs = spark.read.parquet(f"{folder}/documents.parquet").collect()
     assert rounded(license_labels(spark, folder).collect()) == {brute_force(r.doc_id, r.text) for r in docs}
