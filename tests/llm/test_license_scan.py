@@ -65,6 +65,14 @@ def test_notices_get_the_license_they_state(spark):
     assert {text: got[k] for k, text in enumerate(expected)} == expected
 
 
+def test_notices_wrapped_over_lines_are_found(spark):
+    texts = ["Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that",
+             "This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. If a copy"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = scan_licenses(docs, spark.createDataFrame(TEMPLATES, "label string, text string")).collect()
+    assert {r.id: r.labels for r in got} == {0: "bsd", 1: "mpl-2"}
+
+
 def test_whole_table_equals_brute_force(spark, folder):
     docs = spark.read.parquet(f"{folder}/documents.parquet").collect()
     assert rounded(license_labels(spark, folder).collect()) == {brute_force(r.doc_id, r.text) for r in docs}
