@@ -5,7 +5,8 @@ score of the item's own text: an exact copy scores 1. Every passage of every
 training document is a query. Block-max WAND leaves out blocks of items whose
 upper bounds show that the threshold can't be reached, so its results are those
 of scoring everything. Retrieved pairs are
-confirmed by the overlap of the question and of the answer.
+confirmed by the overlap of the question and of the answer, those of short items
+by exact runs of all their words.
 """
 
 from __future__ import annotations
@@ -32,7 +33,7 @@ SHINGLE = 5
 def hashed_words(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """For each block: its first row, the word hashes, and where each text's words begin."""
     for block in text_blocks(texts):
-        starts, ends, first = word_spans(block, ALNUM_WORDS)
+        starts, ends, first = word_spans(block, ALNUM_WORDS, characters=True)
         yield block.first_row, SpanHasher(block.data, lower=True)(starts, ends), first
 
 
@@ -60,20 +61,21 @@ class Lists:
 
 
 class BenchmarkIndex:
-    """Inverted index over (item id, question, answer) rows; items of fewer than ``min_words`` words are left out."""
+    """Inverted index over (item id, question, answer) rows; those of fewer than ``min_words`` words are marked ``short``."""
 
     def __init__(self, rows: list[tuple[int, str | None, str | None]], min_words: int):
         questions = _word_lists([q or "" for _, q, _ in rows])
         answers = _word_lists([a or "" for _, _, a in rows])
         words = [np.concatenate(x) for x in zip(questions, answers, strict=True)]
-        own = [k for k in range(len(rows)) if len(words[k]) >= min_words]
+        own = [k for k in range(len(rows)) if len(words[k])]
         spread = Counter(t for k in own for t in np.unique(words[k]).tolist())
         # Items with the same commonest words, so mostly of one language, share blocks: that keeps upper bounds low.
         own.sort(key=lambda k: sorted(((-spread[t], t) for t in set(words[k].tolist())))[:3])
         self.ids = [rows[k][0] for k in own]
         self.questions = [shingles(questions[k]) for k in own]
         self.answers = [np.unique(answers[k]) for k in own]
-        self.longest = max((len(words[k]) for k in own), default=0)
+        self.short = {item: (questions[k], answers[k]) for item, k in enumerate(own) if len(words[k]) < min_words}
+        self.longest = max((len(words[k]) + SHINGLE * (item in self.short) for item, k in enumerate(own)), default=0)
         self.terms = np.array(sorted(spread), np.uint64)
         self.n_blocks = -(-len(own) // BLOCK)
         mean = self.longest and np.mean([len(words[k]) for k in own])
@@ -119,6 +121,21 @@ def _share(part: np.ndarray, whole: np.ndarray) -> float:
     return float(np.isin(part, whole).mean()) if len(part) else 1.0
 
 
+def _runs(text: np.ndarray, run: np.ndarray) -> np.ndarray:
+    """Where ``run`` begins in ``text``."""
+    n = max(len(text) - len(run) + 1, 0)
+    return np.flatnonzero(np.all([text[k:k + n] == word for k, word in enumerate(run)], axis=0)) if n else np.empty(0, int)
+
+
+def holds_in_order(text: np.ndarray, question: np.ndarray, answer: np.ndarray) -> bool:
+    """Whether all words of the question stand in a row, and those of the answer at most SHINGLE words after them."""
+    if not len(question) or not len(answer):
+        return len(_runs(text, np.concatenate([question, answer]))) > 0
+    ends, begins = _runs(text, question) + len(question), _runs(text, answer)
+    following = np.append(begins, len(text) + SHINGLE + 1)[np.searchsorted(begins, ends)]
+    return bool(np.any(following - ends <= SHINGLE))
+
+
 def _scan(index: BenchmarkIndex, threshold: float, overlap: float):
     step = index.longest
     together = max(1, 2_000_000 // len(index.ids))
@@ -142,7 +159,10 @@ def _scan(index: BenchmarkIndex, threshold: float, overlap: float):
                     pairs = pairs[np.append(pairs[1:] != pairs[:-1], True)[:len(pairs)]]
                     for k, item, score in index.search(pairs // len(index.terms), pairs % len(index.terms), len(a), threshold):
                         text = words[a[k]:b[k]]
-                        question, answer = _share(index.questions[item], shingles(text)), _share(index.answers[item], text)
+                        if item in index.short:
+                            question = answer = float(holds_in_order(text, *index.short[item]))
+                        else:
+                            question, answer = _share(index.questions[item], shingles(text)), _share(index.answers[item], text)
                         if min(question, answer) >= overlap:
                             key = (row + int(doc[at + k]), item)
                             best[key] = max(best.get(key, (0.0, 0.0, 0.0)), (min(score, 1.0), question, answer))
@@ -162,9 +182,11 @@ def contaminated_documents(docs: DataFrame, items: DataFrame, id_col: str = "doc
     as long as the longest item and overlap by half, so every item lies whole
     in one. A pair is returned if a passage reaches ``threshold`` of the item's own BM25 score
     and holds at least ``overlap`` of the question's shingles of five words and
-    of the answer's distinct words. Case and punctuation don't count. Items of
-    fewer than ``min_words`` words are too common to prove anything and are left
-    out, like items without an id; an empty answer counts as found. Columns:
+    of the answer's distinct words. Case and punctuation don't count, and in
+    scripts without spaces each character is a word. Of items of fewer than
+    ``min_words`` words, all words must stand there in order, with at most five
+    others between question and answer. Items without an id or a word are left
+    out; an empty answer counts as found. Columns:
     ``id``, ``item_id``, ``score``, ``question_overlap``, ``answer_overlap``.
     Texts that are null or empty match nothing; repeated rows give repeated pairs.
 

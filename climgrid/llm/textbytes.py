@@ -80,13 +80,43 @@ LETTER_WORDS = byte_class(lambda b: b >= 0x80 or chr(b).isalpha())
 LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)
 
 
-def word_spans(block: TextBlock, word_bytes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start and end byte of every word, and ``first``: text k has words first[k]:first[k+1]."""
+#: First and last code points of scripts that put no spaces between words: Thai to Myanmar, Khmer, kana, Han.
+UNSPACED = np.array([(0x0E00, 0x0EFF), (0x0F00, 0x109F), (0x1780, 0x17FF), (0x3005, 0x3007), (0x3040, 0x30FF), (0x31F0, 0x31FF),
+                     (0x3400, 0x4DBF), (0x4E00, 0x9FFF), (0xF900, 0xFAFF), (0xFF66, 0xFF9F), (0x20000, 0x3FFFF)])
+#: The same for ideographic and full-width punctuation.
+WIDE_MARKS = np.array([(0x3000, 0x3004), (0x3008, 0x3020), (0x3030, 0x3030), (0x30FB, 0x30FB), (0xFF01, 0xFF0F), (0xFF1A, 0xFF20),
+                       (0xFF3B, 0xFF40), (0xFF5B, 0xFF65)])
+
+
+def _wide_characters(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end byte of each character of UNSPACED or WIDE_MARKS, and whether it is of the latter."""
+    starts = np.flatnonzero(data >= 0xE0)
+    size = np.where(data[starts] >= 0xF0, 4, 3)
+    tail = [data[starts + k].astype(np.int64) & 63 for k in (1, 2)]
+    last = data[np.minimum(starts + 3, len(data) - 1)].astype(np.int64) & 63
+    head = data[starts].astype(np.int64)
+    code = np.where(size == 3, (head & 15) << 12 | tail[0] << 6 | tail[1], (head & 7) << 18 | tail[0] << 12 | tail[1] << 6 | last)
+    within = lambda ranges: np.any([(code >= a) & (code <= b) for a, b in ranges], axis=0)
+    mark = within(WIDE_MARKS)
+    wide = mark | within(UNSPACED)
+    return starts[wide], (starts + size)[wide], mark[wide]
+
+
+def word_spans(block: TextBlock, word_bytes: np.ndarray, characters: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end byte of every word, and ``first``: text k has words first[k]:first[k+1].
+
+    With ``characters``, each character of a script without spaces is a word, and full-width punctuation ends words.
+    """
     inside = np.zeros(len(block.data) + 1, bool)
     inside[:-1] = word_bytes[block.data]
+    begin, end, mark = _wide_characters(block.data) if characters else (np.empty(0, int),) * 3
+    if len(begin):
+        for k in range(3):
+            inside[begin[mark] + k] = False
     before = np.zeros_like(inside)
     before[1:] = inside[:-1]
     cuts = block.offsets[(block.offsets > 0) & (block.offsets < len(block.data))]
+    cuts = np.concatenate([cuts, begin, end])
     starts = inside & ~before
     starts[cuts] = inside[cuts]
     ends = before & ~inside

@@ -39,6 +39,16 @@ def test_planted_items_are_found_and_clean_texts_left_alone(spark):
     assert contaminated_documents(spark.createDataFrame(docs, "doc_id long, text string"), none).count() == 0
 
 
+def test_short_items_and_scripts_without_spaces(spark):
+    # Made-up questions and texts.
+    items = [(1, "Capital of Peru?", "Lima"), (2, "中国的首都是哪个城市？", "北京"), (3, "水是什么？", None), (4, "?", "")]
+    docs = [(1, "He asked: capital of Peru? Answer: Lima. " + "and so on " * 40), (2, "Lima is the capital, of Peru they said"),
+            (3, "今天天气很好。中国的首都是哪个城市？北京。我们去公园。"), (4, "我问水是什么？他笑了。"), (5, "什么是水？他笑了。"), (6, "?")]
+    got = contaminated_documents(spark.createDataFrame(docs, "doc_id long, text string"),
+                                 spark.createDataFrame(items, "item_id long, question string, answer string"))
+    assert sorted((r.id, r.item_id) for r in got.collect()) == [(1, 1), (3, 2), (4, 3)]
+
+
 def test_every_verbatim_item_of_the_tables_is_found(spark, folder):
     docs, items = (spark.read.parquet(f"{folder}/{t}.parquet").collect() for t in ("documents", "benchmark"))
     verbatim = {(d.doc_id, i.item_id) for d in docs for i in items if i.text in d.text}
