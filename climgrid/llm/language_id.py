@@ -86,16 +86,17 @@ def train_word_crf(texts: list[str], langs: list[str], rounds: int = 3, seed: in
     """Learn weights from texts in one language each.
 
     Every chain is made of four pieces from texts drawn at random, so the steps
-    between languages are learned as well.
+    between languages are learned as well. A text shorter than a piece is taken whole.
     """
     rng = np.random.default_rng(seed)
     labels = sorted(set(langs))
     model = WordCrf(labels, np.zeros((WEIGHTS, len(labels)), np.float32), np.zeros((len(labels), len(labels))))
     [block] = text_blocks(pa.array(texts, pa.string()), 1 << 40)
-    starts, ends, first = word_spans(block, LETTER_WORDS)
+    starts, ends, first = word_spans(block, LETTER_WORDS, characters=True)
     truth = np.repeat([labels.index(x) for x in langs], np.diff(first))
     piece = CHAIN // 4
-    begins = np.flatnonzero(np.arange(len(starts)) + piece <= np.repeat(first[1:], np.diff(first)))
+    left = np.repeat(first[1:], np.diff(first)) - np.arange(len(starts))
+    begins = np.flatnonzero((left >= piece) | np.isin(np.arange(len(starts)), first[:-1]))
     if not len(begins) or len(labels) < 2:
         return model
     # Every language, and in it every text, is drawn equally often.
@@ -104,15 +105,20 @@ def train_word_crf(texts: list[str], langs: list[str], rounds: int = 3, seed: in
     chance /= np.bincount(truth[begins], chance)[truth[begins]]
     drawn = rng.choice(begins, (SAMPLE_CHAINS, 4), p=chance / chance.sum())
     places = (drawn[:, :, None] + np.arange(piece)).reshape(SAMPLE_CHAINS, CHAIN)
+    real = (np.arange(piece) < left[drawn][:, :, None]).reshape(SAMPLE_CHAINS, CHAIN)
+    # Padding goes to the end of the chain.
+    order = np.argsort(~real, axis=1, kind="stable")
+    places, real = (np.take_along_axis(x, order, 1) for x in (places, real))
+    places[~real] = 0
     speed = np.full(model.weights.shape, 1e-2, np.float32), np.full(model.steps.shape, 1e-2)
     for _ in range(rounds):
         for some in np.array_split(rng.permutation(SAMPLE_CHAINS), SAMPLE_CHAINS // 100):
             at = places[some].ravel()
             own, word, gram = word_features(block, starts[at], ends[at])
             shape = (len(some), CHAIN, len(labels))
-            likely, taken = model.marginals(model.scores(own, word, gram).reshape(shape), np.ones(shape[:2], bool))
-            right = np.eye(len(labels))[truth[at]]
-            miss = right - likely.reshape(right.shape)
+            likely, taken = model.marginals(model.scores(own, word, gram).reshape(shape), real[some])
+            right = np.eye(len(labels))[truth[at]] * real[some].reshape(-1, 1)
+            miss = right - likely.reshape(right.shape) * real[some].reshape(-1, 1)
             change = np.zeros_like(model.weights)
             for label in range(len(labels)):
                 change[:, label] = np.bincount(own.ravel(), np.repeat(miss[:, label], own.shape[1]), WEIGHTS) + np.bincount(
@@ -132,7 +138,7 @@ def _label(model: WordCrf):
         for batch in batches:
             texts = batch.column("text")
             for block in text_blocks(texts):
-                starts, ends, first = word_spans(block, LETTER_WORDS)
+                starts, ends, first = word_spans(block, LETTER_WORDS, characters=True)
                 counts = np.diff(first)
                 chains = -(-counts // CHAIN)
                 head = np.repeat(first[:-1], chains) + (np.arange(chains.sum()) - np.repeat(np.cumsum(chains) - chains, chains)) * CHAIN

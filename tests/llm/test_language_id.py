@@ -46,6 +46,17 @@ def test_evenly_mixed_texts_are_kept(spark):
     assert {r.doc_id for r in keep_languages(docs, model).collect()} == {1, 2}
 
 
+def test_short_texts_and_scripts_without_spaces_are_learned(spark):
+    # Made-up sentences.
+    chinese = ["今天天气很好，我们去公园。", "他在家里看书。", "我们的朋友今天很好。"]
+    french = ["le chat est dans la maison", "nous sommes avec les amis", "il fait beau ce matin"]
+    model = train_word_crf([ENGLISH, SPANISH, *chinese, *french], ["en", "es", *["zh"] * 3, *["fr"] * 3])
+    docs = spark.createDataFrame([(1, "我们今天在家里。"), (2, "nous sommes dans la maison ce matin"), (3, ENGLISH)], "doc_id long, text string")
+    got = {r.id: r for r in label_languages(docs, model).collect()}
+    assert [got[k].lang_pred for k in (1, 2, 3)] == ["zh", "fr", "en"] and got[1].words == {"zh": 7}
+    assert {r.doc_id for r in keep_languages(docs, model).collect()} == {1, 2, 3}
+
+
 def test_held_out_accuracy(spark, data_dir):
     tables = f"{data_dir}/sf0.01"
     truth = {r.doc_id: r.lang for r in spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "lang").collect()}
