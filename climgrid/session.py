@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import uuid
+import weakref
 import zipfile
 from pathlib import Path
 
@@ -27,6 +28,12 @@ DEFAULT_CONF = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
+#: Removes a query's shuffle files when it ends, not when the driver next collects garbage.
+DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+#: The folders that ``stage`` made in this process, by the DataFrame that reads them.
+_staged: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
+
 
 def build_session(master: str | None = None, app: str = "climgrid",
                   conf: dict[str, str] | None = None) -> SparkSession:
@@ -65,12 +72,33 @@ def stage(df: DataFrame, name: str = "stage") -> DataFrame:
     Used where one intermediate result feeds several branches of a plan: it
     is computed once, later reads prune columns and push filters into the
     scan, and the lineage is cut, so a lost executor re-reads the table
-    instead of recomputing the input.
+    instead of recomputing the input.  The shuffle files behind the table go
+    as soon as it is written; the table itself stays until ``unstage``.
     """
     spark = df.sparkSession
     path = new_work_path(spark, name)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    before = spark.conf.get(DROP_SHUFFLES)
+    spark.conf.set(DROP_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(DROP_SHUFFLES, before)
+    table = spark.read.schema(df.schema).parquet(path)
+    _staged[table] = path
+    return table
+
+
+def unstage(*tables: DataFrame) -> None:
+    """Delete tables that ``stage`` returned, once nothing will read them again.
+
+    Other DataFrames, also those derived from a staged one, are left alone.
+    """
+    for table in tables:
+        path = _staged.pop(table, None)
+        if path:
+            jvm, conf = table.sparkSession._jvm, table.sparkSession._jsc.hadoopConfiguration()
+            folder = jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(conf).delete(folder, True)
 
 
 def new_work_path(spark: SparkSession, name: str) -> str:

@@ -3,7 +3,7 @@ import zipfile
 
 from pyspark import SparkFiles
 
-from climgrid.session import ship_package, stage
+from climgrid.session import ship_package, stage, unstage
 
 
 def test_package_is_shipped_to_python_workers_once(spark):
@@ -22,3 +22,13 @@ def test_staged_table_keeps_rows_and_types(spark):
     back = stage(df, "test_stage")
     assert back.schema == df.schema
     assert sorted(back.collect()) == sorted(df.collect())
+
+
+def test_only_staged_tables_are_deleted(spark, tmp_path):
+    staged = stage(spark.range(5).repartition(3, "id"), "test_unstage")
+    folder = os.path.dirname(staged.inputFiles()[0].removeprefix("file:").replace("///", "/"))
+    own = str(tmp_path / "own")
+    spark.range(5).write.parquet(own)
+    assert os.path.isdir(folder)
+    unstage(staged, staged, spark.read.parquet(own))
+    assert not os.path.exists(folder) and spark.read.parquet(own).count() == 5
