@@ -28,13 +28,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from ..session import stage
+from ..session import stage, unstage
 from ..sources.tables import table_path
 from .textbytes import SpanHasher, prepare_workers, text_blocks
 
 #: Columns that describe what was cut from a text, and what is left.
 CUT = {"n_bytes": pa.int64(), "n_removed": pa.int64(), "n_spans": pa.int64(), "kept_sha256": pa.string(), "kept_text": pa.string()}
 SUFFIX = "id long, start int, count int, token1 long, token2 long"
+#: Suffixes that one task sorts; a larger table gets more tasks.
+SORT_ROWS = 2_000_000
 
 
 def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
@@ -134,31 +136,44 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     edge = np.zeros(len(order), bool)
     edge[[0, -1]] = True
     out = repeated | open_ | edge
-    found = table.take(pa.array(order[out]))
+    found = table.select(["id", "start", "count"]).take(pa.array(order[out]))
+    inner = ~edge[out]
+    for name, token in (("token1", one), ("token2", two)):  # only edges are compared again
+        found = found.append_column(name, pa.array(token[out], mask=inner))
     for name, flags in (("repeated", repeated), ("open", open_), ("edge", edge)):
         found = found.append_column(name, pa.array(flags[out]))
     yield from found.to_batches(max_chunksize=50_000)
 
 
-def compare_suffixes(suffixes: DataFrame) -> DataFrame:
-    """``suffixes`` that share tokens with others, marked ``repeated`` (both tokens) or ``open`` (only the first)."""
-    found = stage(suffixes.repartitionByRange("token1", "token2", "id", "start")
+def compare_suffixes(suffixes: DataFrame, rows: int) -> tuple[DataFrame, DataFrame]:
+    """``suffixes`` (about ``rows`` of them) that share tokens with others, and the staged table behind the result.
+
+    Each is marked ``repeated`` (both tokens) or ``open`` (only the first).
+    """
+    tasks = rows // SORT_ROWS
+    enough = tasks < int(suffixes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    found = stage(suffixes.repartitionByRange(*([] if enough else [tasks]), "token1", "token2", "id", "start")
                   .mapInArrow(_neighbours, SUFFIX + ", repeated boolean, open boolean, edge boolean"), "suffixes")
     first, both = Window.partitionBy("token1"), Window.partitionBy("token1", "token2")
     edges = found.where("edge").withColumns({
         "repeated": F.col("repeated") | (F.count("*").over(both) > 1),
         "open": F.col("open") | (F.min("token2").over(first) != F.max("token2").over(first))})
-    return found.where("not edge").union(edges).where("repeated or open")
+    columns = ["id", "start", "count", "repeated", "open"]
+    return found.where("not edge").select(columns).union(edges.select(columns)).where("repeated or open"), found
 
 
 def repeated_ranges(docs: DataFrame, length: int) -> DataFrame:
     """``id`` and ``ranges``: where windows of ``length`` bytes start that also start anywhere else."""
-    runs = stage(docs.where("id is not null").mapInArrow(_runs(length), SUFFIX), "runs")
-    runs = stage(compare_suffixes(runs), "compared-runs")
+    suffixes = stage(docs.where("id is not null").mapInArrow(_runs(length), SUFFIX), "runs")
+    runs, compared = compare_suffixes(suffixes, suffixes.count())
+    unstage(suffixes)
     gather = F.collect_list(F.struct("start", "count")).alias("ranges")
     unsettled = docs.join(runs.where("open").groupBy("id").agg(gather), "id")
-    single = compare_suffixes(unsettled.mapInArrow(_bytewise(length), SUFFIX))
-    return runs.where("repeated").union(single.select(*runs.columns).where("repeated")).groupBy("id").agg(gather)
+    rows = runs.where("open").agg(F.sum("count")).first()[0] or 0
+    single, bytewise = compare_suffixes(unsettled.mapInArrow(_bytewise(length), SUFFIX), rows)
+    ranges = stage(runs.union(single).where("repeated").groupBy("id").agg(gather), "ranges")
+    unstage(compared, bytewise)
+    return ranges
 
 
 def _cut(length: int):

@@ -10,11 +10,12 @@ def test_each_stage_does_its_part(spark, folder):
         rng.choices("abcdefghilmnoprstu", k=rng.randint(3, 9))) for _ in range(n))
     item = spark.read.parquet(f"{folder}/benchmark.parquet").first().text
     rows = [(k, text(lang, 120), lang, "src", 0) for k, lang in enumerate(["en", "es"] * 40)]
-    shared = text("en", 90)
+    shared, short = text("en", 90), text("en", 52)
     rows += [(100, rows[0][1], "en", "src", 0), (101, rows[2][1] + " end", None, "src", 0),  # copies
              (102, "123 456 --", "en", "src", 0), (103, None, None, None, None),  # no language
              (104, f"{text('en', 60)} {item}", "en", "src", 0),  # holds a benchmark item
-             (105, text("en", 50) + shared, "en", "src", 0), (106, text("en", 50) + shared, "en", "src", 0)]
+             (105, text("en", 50) + shared, "en", "src", 0), (106, text("en", 50) + shared, "en", "src", 0),
+             (107, text("en", 70) + short, "en", "src", 0), (108, short + text("en", 70), "en", "src", 0)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
     kept = []
     for _, apply in corpus_pipeline.STAGES[:-1]:
@@ -24,6 +25,7 @@ def test_each_stage_does_its_part(spark, folder):
     whole = {r[0] for r in rows}
     assert [set(k) for k in kept] == [whole - {102, 103}, whole - {100, 101, 102, 103}, whole - {100, 101, 102, 103},
                                       whole - {100, 101, 102, 103, 104}]
+    assert short[20:] in kept[1][107] and short[20:-20] not in kept[2][107] and short[20:-20] not in kept[2][108]
     assert shared[20:] in kept[1][105] and shared[20:] not in kept[2][105] and kept[2][1] == rows[1][1]
     got = corpus_pipeline.STAGES[-1][1](spark, docs, folder).collect()
     assert {r.doc_id for r in got} == set(kept[-1]) and all(r.n_pieces == len(r.pieces) > 0 for r in got)
