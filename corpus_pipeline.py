@@ -21,6 +21,10 @@ from climgrid.session import stage
 from climgrid.sources.tables import table_path
 
 
+#: Bytes of a repeated passage that is cut: about 30 words, so that any passage of 50 words is found.
+PASSAGE_BYTES = 200
+
+
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep texts with a recognizable language; the model learns from the labelled rows among them."""
     return keep_languages(docs, learn_languages(docs, "text", "lang", "doc_id"))
@@ -33,10 +37,10 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages of 400 bytes or more that stand anywhere else out of the texts; ``n_chars`` follows."""
+    """Cut passages of ``PASSAGE_BYTES`` or more that stand anywhere else out of the texts; ``n_chars`` follows."""
     text = F.col("kept_text")
     new = {"text": text, "n_chars": F.length(text).cast("long")}
-    return remove_repeated_passages(docs).select([new.get(c, F.col(f"row.`{c}`")).alias(c) for c in docs.columns])
+    return remove_repeated_passages(docs, length=PASSAGE_BYTES).select([new.get(c, F.col(f"row.`{c}`")).alias(c) for c in docs.columns])
 
 
 def benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
