@@ -11,8 +11,9 @@ plus one variable.  The filler works on holes only:
 3. :func:`patch_bounds` - each patch's lat/lon box, widened by one grid step.
 4. :func:`patch_donors` - valid cells inside each box: the box's lattice
    points meet the grid in an equi-join on the cell-day key.
-5. :func:`fill_holes` - per patch, the Delaunay interpolant of its donors at
-   each hole, computed in a grouped Arrow task over that patch's rows.
+5. :func:`mask_weights` - each hole's weights in the Delaunay interpolant of
+   its donors, computed once per distinct mask (a model's land mask is the same
+   every day) and joined to all patches that have it by :func:`fill_patches`.
 
 Coordinates are used as stored (before any longitude change), so a seam in
 the file's own longitude axis stays a seam.
@@ -20,17 +21,20 @@ the file's own longitude axis stays a seam.
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions import columns as C
 from ..schemas import VARIABLES
+from ..session import stage, unstage
 from .batches import group_starts, map_sorted_groups
-from .triangulation import delaunay_interpolate, edge_components
+from .triangulation import edge_components, hole_weights, needed_donors, weighted_values
 
 GRID_SLICE = ("rcp", "model", "member", "year", "day")
 PATTERN_SLICE = ("rcp", "model", "season", "year", "day")
@@ -179,53 +183,116 @@ def patch_donors(bounds: DataFrame, df: DataFrame, slice_keys=GRID_SLICE,
                  .filter(F.col("value").isNotNull()))
 
 
-def interpolate_patches(patches: DataFrame, donors: DataFrame,
-                        slice_keys=GRID_SLICE) -> DataFrame:
-    """Delaunay interpolation of each patch's holes from its donors.
+def pack_patches(patches: DataFrame, donors: DataFrame, slice_keys=GRID_SLICE) -> DataFrame:
+    """One row per patch: its holes, the values of the donors that can matter, and its mask.
 
-    Holes and donors of one patch meet in one sorted run of rows.  Returns
-    one row per hole with ``value`` (NULL outside the donors' hull or with
-    fewer than three non-collinear donors) and ``filled``.
+    ``shape`` holds the coordinates of holes and donors relative to the patch,
+    and ``mask`` is its hash: the same land mask comes back on every day, in
+    other variables and, on a regular part of the grid, at other places.
     """
     key = [*slice_keys, "variable", "patch_id"]
     rows = (patches.select(*key, F.lit(0).alias("kind"), "i", "j", "lat", "lon",
                            F.lit(None).cast("double").alias("value"))
             .unionByName(donors.select(*key, F.lit(1).alias("kind"), "i", "j",
                                        "lat", "lon", "value")))
+    binary = ("mask", "shape", "values", "cells", "places")
+    out_schema = T.StructType(_key_fields(patches, key) + [T.StructField(c, T.BinaryType()) for c in binary])
+
+    def pack(t: pa.Table) -> pa.Table:
+        starts = group_starts(t, key)
+        kind, i, j, lat, lon = (t.column(c).to_numpy() for c in ("kind", "i", "j", "lat", "lon"))
+        x, y = (np.rint(c * 8).astype(np.int64) for c in (lon, lat))
+        v = t.column("value").to_numpy(zero_copy_only=False).astype(np.float64)
+        kept, packed = [], []
+        for s, e in zip(starts[:-1], starts[1:]):
+            own = np.arange(s, e)
+            h, d = own[kind[s:e] == 0], own[kind[s:e] == 1]
+            if not len(h):
+                continue
+            h = h[np.lexsort((x[h], y[h]))]
+            _, first = np.unique(np.stack([y[d], x[d]], axis=1), axis=0, return_index=True)
+            d = d[first]
+            d = d[needed_donors(x[d], y[d])]
+            kept.append(s)
+            shape = _relative_shape(x, y, i, j, h, d)
+            packed.append((hashlib.blake2b(shape, digest_size=16).digest(), shape, v[d].tobytes(),
+                           np.stack([i[h], j[h]]).astype(np.int32).tobytes(), np.stack([lat[h], lon[h]]).tobytes()))
+        cols = {c: t.column(c).take(pa.array(kept, pa.int64())) for c in key}
+        columns = zip(*packed) if packed else ((),) * len(binary)
+        return pa.table(cols | {c: pa.array(x, pa.binary()) for c, x in zip(binary, columns)})
+
+    return map_sorted_groups(rows, key, pack, out_schema)
+
+
+def _relative_shape(x, y, i, j, holes, donors) -> bytes:
+    """Counts of holes and donors, then their coordinates from the patch's corner, and the donors' grid positions."""
+    every = np.concatenate([holes, donors])
+    x0, y0 = x[every].min(), y[every].min()
+    di, dj = i[donors].astype(np.int64), j[donors].astype(np.int64)
+    if len(donors) and np.ptp(x[donors] - 2 * dj) == 0 and np.ptp(y[donors] - 2 * di) == 0:
+        # Moving a regular patch changes the perturbation by a linear term only, which no circle test sees.
+        di, dj = di - di.min(), dj - dj.min()
+    parts = ([len(holes), len(donors)], x[every] - x0, y[every] - y0, di, dj)
+    return np.concatenate(parts).astype(np.int32).tobytes()
+
+
+def mask_weights(packed: DataFrame) -> DataFrame:
+    """One row per distinct mask of ``packed`` patches: the ``corners`` and ``weights`` of each hole.
+
+    The only place where anything is triangulated, once for each mask of the whole job.
+    """
+    tasks = int(packed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def triangulate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            corners, weights = [], []
+            for shape in batch.column("shape"):
+                numbers = np.frombuffer(shape.as_py(), np.int32).astype(np.int64)
+                n, m = numbers[:2]
+                x, y, i, j = np.split(numbers[2:], np.cumsum([n + m, n + m, m]))
+                found = hole_weights(x[n:], y[n:], i, j, x[:n], y[:n])
+                corners.append(found[0].astype(np.int32).tobytes())
+                weights.append(found[1].tobytes())
+            yield pa.RecordBatch.from_arrays([batch.column("mask"), pa.array(corners, pa.binary()), pa.array(weights, pa.binary())],
+                                             ["mask", "corners", "weights"])
+
+    return (packed.groupBy("mask").agg(F.min("shape").alias("shape")).repartition(tasks, "mask")
+            .mapInArrow(triangulate, "mask binary, corners binary, weights binary"))
+
+
+def fill_patches(packed: DataFrame, weights: DataFrame, slice_keys=GRID_SLICE) -> DataFrame:
+    """Apply each mask's weights to every patch that has it.
+
+    Returns one row per hole with ``value`` (NULL outside the donors' hull or with
+    fewer than three non-collinear donors) and ``filled``.
+    """
     group_cols = [*slice_keys, "variable"]
     out_schema = T.StructType(
-        _key_fields(patches, group_cols)
+        _key_fields(packed, group_cols)
         + [T.StructField("i", T.IntegerType()), T.StructField("j", T.IntegerType()),
            T.StructField("lat", T.DoubleType()), T.StructField("lon", T.DoubleType()),
            T.StructField("value", T.DoubleType()), T.StructField("filled", T.BooleanType())])
 
-    def fill(t: pa.Table) -> pa.Table:
-        starts = group_starts(t, key)
-        kind = t.column("kind").to_numpy()
-        x = np.rint(t.column("lon").to_numpy() * 8).astype(np.int64)
-        y = np.rint(t.column("lat").to_numpy() * 8).astype(np.int64)
-        i = t.column("i").to_numpy().astype(np.int64)
-        j = t.column("j").to_numpy().astype(np.int64)
-        v = t.column("value").to_numpy(zero_copy_only=False).astype(np.float64)
-        out = np.full(t.num_rows, np.nan)
-        for s, e in zip(starts[:-1], starts[1:]):
-            h = np.arange(s, e)[kind[s:e] == 0]
-            d = np.arange(s, e)[kind[s:e] == 1]
-            if len(h) == 0:
+    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not batch.num_rows:
                 continue
-            if len(d):
-                _, first = np.unique(np.stack([x[d], y[d]], axis=1), axis=0, return_index=True)
-                d = d[np.sort(first)]
-            out[h] = delaunay_interpolate(x[h], y[h], x[d], y[d], i[d], j[d], v[d])
-        holes_idx = np.flatnonzero(kind == 0)
-        vals = out[holes_idx]
-        filled = ~np.isnan(vals)
-        cols = {c: t.column(c).take(holes_idx) for c in [*group_cols, "i", "j", "lat", "lon"]}
-        cols["value"] = pa.array(vals, pa.float64(), mask=~filled)
-        cols["filled"] = pa.array(filled, pa.bool_())
-        return pa.table(cols)
-
-    return map_sorted_groups(rows, key, fill, out_schema, order=["kind"])
+            cells, places, values = [], [], []
+            for cell, place, own, corners, weights in zip(*(batch.column(c).to_pylist() for c in (
+                    "cells", "places", "values", "corners", "weights"))):
+                cells.append(np.frombuffer(cell, np.int32).reshape(2, -1))
+                places.append(np.frombuffer(place).reshape(2, -1))
+                values.append(weighted_values(np.frombuffer(corners, np.int32).reshape(-1, 3),
+                                              np.frombuffer(weights, np.int64).reshape(-1, 3), np.frombuffer(own)))
+            patch = pa.array(np.repeat(np.arange(len(values)), [len(v) for v in values]))
+            (i, j), (lat, lon), value = (np.concatenate(c, axis=-1) for c in (cells, places, values))
+            filled = ~np.isnan(value)
+            columns = [*(batch.column(c).take(patch) for c in group_cols), pa.array(i), pa.array(j), pa.array(lat), pa.array(lon),
+                       pa.array(value, mask=~filled), pa.array(filled)]
+            yield pa.RecordBatch.from_arrays(columns, out_schema.names)
+
+    return (packed.join(weights, "mask").select(*group_cols, "cells", "places", "values", "corners", "weights")
+            .mapInArrow(fill, out_schema))
 
 
 def fill_holes(df: DataFrame, slice_keys=GRID_SLICE, variables=VARIABLES,
@@ -236,13 +303,22 @@ def fill_holes(df: DataFrame, slice_keys=GRID_SLICE, variables=VARIABLES,
     One row per hole: slice keys, ``variable``, ``i``, ``j``, stored
     ``lat``/``lon``, ``value`` and ``filled``.
     """
-    holes = find_holes(df, slice_keys, variables, minlat, maxlat)
-    # The labelled holes feed both the box/donor search and the interpolation;
-    # keeping them (holes only, a small share of the grid) avoids labelling twice.
-    patches = label_patches(holes, slice_keys).persist(StorageLevel.MEMORY_AND_DISK)
-    bounds = patch_bounds(patches, slice_keys, gridsize)
-    donors = patch_donors(bounds, df, slice_keys, variables, gridsize, holes)
-    return interpolate_patches(patches, donors, slice_keys)
+    patches = stage(label_patches(find_holes(df, slice_keys, variables, minlat, maxlat), slice_keys), "patches")
+    fills = fill_labelled(patches, df, slice_keys, variables, gridsize)
+    unstage(patches)
+    return fills
+
+
+def fill_labelled(patches: DataFrame, df: DataFrame, slice_keys=GRID_SLICE, variables=VARIABLES,
+                  gridsize: float = 0.25) -> DataFrame:
+    """Fill the labelled holes ``patches`` from the grid ``df``; see :func:`fill_holes`.
+
+    Packed patches (holes and shores only, a small share of the grid) feed both the masks and
+    the filling, so they are staged; the result doesn't read ``patches`` or ``df`` again.
+    """
+    donors = patch_donors(patch_bounds(patches, slice_keys, gridsize), df, slice_keys, variables, gridsize, patches)
+    packed = stage(pack_patches(patches, donors, slice_keys), "packed_patches")
+    return fill_patches(packed, stage(mask_weights(packed), "mask_weights"), slice_keys)
 
 
 def apply_fills(df: DataFrame, fills: DataFrame, slice_keys=GRID_SLICE,

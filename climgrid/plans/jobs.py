@@ -433,11 +433,8 @@ def quarantine_rows(spark: SparkSession, root: str) -> DataFrame:
 def hole_statistics(spark: SparkSession, root: str) -> DataFrame:
     """Missing values, holes, patches and unfilled holes per file-year and variable."""
     cur = stage(GR.mask_invalid(current_grid(T.daily_grid(spark, root))), "current_grid")
-    holes = G.find_holes(cur)
-    patches = G.label_patches(holes)
-    donors = G.patch_donors(G.patch_bounds(patches), cur, holes=holes)
-    fills = G.interpolate_patches(patches, donors)
-    return A.hole_statistics(cur, patches, fills)
+    patches = stage(G.label_patches(G.find_holes(cur)), "patches")
+    return A.hole_statistics(cur, patches, G.fill_labelled(patches, cur))
 
 
 # ----------------------------------------------------------------- scenarios

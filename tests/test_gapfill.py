@@ -71,6 +71,18 @@ def test_polar_cells_are_not_holes(spark):
     assert G.find_holes(df, variables=["tas"]).count() == 0
 
 
+def test_each_mask_is_triangulated_once(spark):
+    holes = [(2, 3), (2, 13), (1, 20), (2, 20)]  # two lone holes and a pair, on each of 40 days
+    df = build(spark, holes, days=range(1, 41))
+    patches = G.label_patches(G.find_holes(df, variables=["tas"]))
+    packed = G.pack_patches(patches, G.patch_donors(G.patch_bounds(patches), df, variables=["tas"]))
+    weights = G.mask_weights(packed)
+    assert packed.count() == 120 and weights.count() == 2
+    assert {r["mask"] for r in packed.collect()} == {r["mask"] for r in weights.collect()}
+    filled = G.fill_patches(packed, weights).collect()
+    assert len(filled) == 160 and all(r["value"] == pytest.approx(plane(r["i"], r["j"], r["day"]), abs=1e-9) for r in filled)
+
+
 def test_filling_keeps_valid_cells_and_stays_in_range(spark):
     rng = np.random.default_rng(3)
     field = rng.uniform(250, 300, size=(5, 30))
@@ -216,3 +228,29 @@ def test_solid_holes_of_any_size_are_filled(side, seconds):
     got = delaunay_interpolate(2 * j[~ring] + 1, 2 * i[~ring] + 1, 2 * j[ring] + 1, 2 * i[ring] + 1, i[ring], j[ring], 3.0 * i[ring] + j[ring])
     assert time.process_time() - began < seconds
     np.testing.assert_allclose(got, 3.0 * i[~ring] + j[~ring])
+
+
+def shore(mask):
+    """Fill ``mask`` (True: hole) from a plane; returns the greatest error and the seconds taken."""
+    i, j = (a.ravel() for a in np.mgrid[0:mask.shape[0], 0:mask.shape[1]])
+    hole = mask.ravel()
+    began = time.process_time()
+    got = delaunay_interpolate(2 * j[hole] + 1, 2 * i[hole] + 1, 2 * j[~hole] + 1, 2 * i[~hole] + 1, i[~hole], j[~hole],
+                               3.0 * i[~hole] + j[~hole])
+    return np.nanmax(np.abs(got - 3.0 * i[hole] - j[hole])), np.isnan(got).sum(), time.process_time() - began
+
+
+def test_a_ring_of_water_around_land_is_filled_fast():
+    i, j = np.mgrid[-81:81, -81:81]
+    error, empty, seconds = shore((np.hypot(i, j) < 78) & (np.hypot(i, j) > 55))
+    assert error < 1e-9 and empty == 0 and seconds < 10
+
+
+def test_an_ocean_with_coasts_and_islands_is_filled():
+    rng = np.random.default_rng(2)
+    i, j = np.mgrid[0:360, 0:720]
+    height = sum(np.cos(i * a + p) * np.cos(j * b + q) for a, b, p, q in rng.uniform(0.01, 0.12, (12, 4)) * [1, 1, 60, 60])
+    water = height > -0.8
+    water[[0, -1]] = water[:, [0, -1]] = False
+    error, empty, seconds = shore(water)
+    assert error < 1e-9 and empty == 0 and seconds < 60
