@@ -52,24 +52,27 @@ def map_sorted_groups(df: DataFrame, keys, fn: Callable[[pa.Table], pa.Table],
     names = schema.fieldNames()
     ship_package(df.sparkSession)
 
+    def apply(parts: list[pa.Table]) -> Iterator[pa.RecordBatch]:
+        out = fn(pa.concat_tables(parts))
+        if out.num_rows:
+            yield from out.select(names).to_batches()
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        carry = None
+        carried = []  # the parts of one group that may go on; only new rows are looked at
         for rb in batches:
             if rb.num_rows == 0:
                 continue
             t = pa.Table.from_batches([rb])
-            if carry is not None:
-                t = pa.concat_tables([carry, t])
             start = _last_group_start(t, keys)
             if start > 0:
-                out = fn(t.slice(0, start))
-                if out.num_rows:
-                    yield from out.select(names).to_batches()
-            carry = t.slice(start)
-        if carry is not None and carry.num_rows:
-            out = fn(carry)
-            if out.num_rows:
-                yield from out.select(names).to_batches()
+                yield from apply([*carried, t.slice(0, start)])
+                carried = []
+            elif carried and any(carried[-1].column(k)[-1].as_py() != t.column(k)[0].as_py() for k in keys):
+                yield from apply(carried)
+                carried = []
+            carried.append(t.slice(start))
+        if carried:
+            yield from apply(carried)
 
     return (df.repartition(*keys).sortWithinPartitions(*keys, *order)
               .mapInArrow(run, schema))

@@ -9,8 +9,8 @@ plus one variable.  The filler works on holes only:
 2. :func:`label_patches` - edge-connected patches of holes, labelled per
    slice in a grouped Arrow task (a group holds one slice's holes).
 3. :func:`patch_bounds` - each patch's lat/lon box, widened by one grid step.
-4. :func:`patch_donors` - valid cells inside each box: the box's lattice
-   points meet the grid in an equi-join on the cell-day key.
+4. :func:`patch_donors` - valid cells inside each box: boxes meet the grid in a
+   join on tiles of the map.
 5. :func:`mask_weights` - each hole's weights in the Delaunay interpolant of
    its donors, computed once per distinct mask (a model's land mask is the same
    every day) and joined to all patches that have it by :func:`fill_patches`.
@@ -42,6 +42,9 @@ PATTERN_SLICE = ("rcp", "model", "season", "year", "day")
 # patch_id = PATCH_ROW * i + j of the patch's first hole (smallest i, then j).
 PATCH_ROW = 100000
 
+# Side of the tiles on which boxes meet the grid.
+TILE_CELLS = 8
+
 
 def _key_fields(df: DataFrame, keys) -> list[T.StructField]:
     return [df.schema[k] for k in keys]
@@ -109,45 +112,6 @@ def patch_bounds(patches: DataFrame, slice_keys=GRID_SLICE,
                  (F.max("lon") + gridsize).alias("lon_max")))
 
 
-def file_keys(slice_keys) -> list[str]:
-    """The keys of a file: a slice's keys without its time step."""
-    return [k for k in slice_keys if k != "day"]
-
-
-def box_cells(bounds: DataFrame, df: DataFrame, slice_keys=GRID_SLICE,
-              gridsize: float = 0.25) -> DataFrame:
-    """Points of each patch's box, bounds included, on the holes' lattice.
-
-    Latitudes never wrap, so they are generated arithmetically from the box
-    edges (hole coordinates plus or minus whole grid steps).  Longitudes are
-    generated the same way for ordinary boxes; a box wider than half the
-    globe spans the file's stored longitude seam, and takes its longitudes
-    from the file's own axis instead, so it yields only longitudes that
-    exist.  Points that are not cells of the file find no grid row in
-    :func:`patch_donors`.  Exact for grid steps that are binary fractions of
-    a degree, such as 0.25.
-    """
-    fk = file_keys(slice_keys)
-    width = F.col("lon_max") - F.col("lon_min")
-    n_lon = F.round(width / gridsize).cast("int")
-    narrow = (bounds.filter(width <= 180)
-              .select(*slice_keys, "variable", "patch_id", "lat_min", "lat_max", "lon_min",
-                      F.explode(F.sequence(F.lit(0), n_lon)).alias("_b"))
-              .select(*slice_keys, "variable", "patch_id", "lat_min", "lat_max",
-                      (F.col("lon_min") + F.col("_b") * gridsize).alias("lon")))
-    lon_axis = df.select(*fk, F.col("lon").alias("_lon")).distinct()
-    wide = (bounds.filter(width > 180).join(lon_axis, fk)
-            .filter(F.col("_lon").between(F.col("lon_min"), F.col("lon_max")))
-            .select(*slice_keys, "variable", "patch_id", "lat_min", "lat_max",
-                    F.col("_lon").alias("lon")))
-    n_lat = F.round((F.col("lat_max") - F.col("lat_min")) / gridsize).cast("int")
-    return (narrow.unionByName(wide)
-            .select(*slice_keys, "variable", "patch_id", "lat_min", "lon",
-                    F.explode(F.sequence(F.lit(0), n_lat)).alias("_a"))
-            .select(*slice_keys, "variable", "patch_id",
-                    (F.col("lat_min") + F.col("_a") * gridsize).alias("lat"), "lon"))
-
-
 def variable_value(variables) -> Column:
     """The masked value of the measure named by the ``variable`` column."""
     value = F.lit(None).cast("double")
@@ -157,28 +121,28 @@ def variable_value(variables) -> Column:
 
 
 def patch_donors(bounds: DataFrame, df: DataFrame, slice_keys=GRID_SLICE,
-                 variables=VARIABLES, gridsize: float = 0.25,
-                 holes: DataFrame | None = None) -> DataFrame:
-    """Valid cells of the same slice and variable inside each patch's box.
-
-    The box points are equi-joined to the grid on the full cell-day key
-    (slice keys, ``lat``, ``lon``), the key by which current-row resolution
-    already hash-partitioned the grid: the grid keeps its partitioning and
-    only the box points (hole-sized) are shuffled to it; the planner
-    broadcasts them at run time when their measured size is small.  When
-    ``holes`` is given, box points that are themselves holes are dropped
-    first (they can never donate), so a slice whose variable is missing
-    everywhere, as in a corrupt file, sends almost nothing to the grid join.
+                 variables=VARIABLES, gridsize: float = 0.25) -> DataFrame:
+    """Valid cells of the same slice and variable inside each patch's box, bounds included.
+
+    Boxes meet the grid on square tiles of ``TILE_CELLS`` cells a side and are then compared
+    by their bounds.  A box of any width is spread over the tasks that hold
+    its tiles, and cells may lie anywhere, also off a regular lattice.  The planner broadcasts
+    the boxes at run time when their measured size is small.
     One row per patch and donor.
     """
-    key = [*slice_keys, "variable"]
     present = [v for v in variables if v in df.columns]
-    cells = df.select(*slice_keys, "lat", "lon", "i", "j", *present)
-    boxes = box_cells(bounds, df, slice_keys, gridsize)
-    if holes is not None:
-        boxes = boxes.join(holes.select(*key, "lat", "lon"), [*key, "lat", "lon"], "left_anti")
-    return (boxes.join(cells, [*slice_keys, "lat", "lon"])
-                 .select(*key, "patch_id", "i", "j", "lat", "lon",
+
+    def tile(c: Column) -> Column:
+        return F.floor(c / (TILE_CELLS * gridsize)).cast("int")
+
+    boxes = bounds.withColumn("_row", F.explode(F.sequence(tile(F.col("lat_min")), tile(F.col("lat_max")))))
+    boxes = boxes.withColumn("_column", F.explode(F.sequence(tile(F.col("lon_min")), tile(F.col("lon_max")))))
+    cells = df.select(*slice_keys, "lat", "lon", "i", "j", *present,
+                      tile(F.col("lat")).alias("_row"), tile(F.col("lon")).alias("_column"))
+    return (boxes.join(cells, [*slice_keys, "_row", "_column"])
+                 .filter(F.col("lat").between(F.col("lat_min"), F.col("lat_max"))
+                         & F.col("lon").between(F.col("lon_min"), F.col("lon_max")))
+                 .select(*slice_keys, "variable", "patch_id", "i", "j", "lat", "lon",
                          variable_value(present).alias("value"))
                  .filter(F.col("value").isNotNull()))
 
@@ -316,7 +280,7 @@ def fill_labelled(patches: DataFrame, df: DataFrame, slice_keys=GRID_SLICE, vari
     Packed patches (holes and shores only, a small share of the grid) feed both the masks and
     the filling, so they are staged; the result doesn't read ``patches`` or ``df`` again.
     """
-    donors = patch_donors(patch_bounds(patches, slice_keys, gridsize), df, slice_keys, variables, gridsize, patches)
+    donors = patch_donors(patch_bounds(patches, slice_keys, gridsize), df, slice_keys, variables, gridsize)
     packed = stage(pack_patches(patches, donors, slice_keys), "packed_patches")
     return fill_patches(packed, stage(mask_weights(packed), "mask_weights"), slice_keys)
 

@@ -2,11 +2,14 @@ import time
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import types as T
 
 from climgrid.operators import gapfill as G
+from climgrid.operators.batches import group_starts, map_sorted_groups
 from climgrid.operators.triangulation import delaunay_interpolate, edge_components
 
 SCHEMA = ("rcp string, model string, member string, year int, day int, i int, j int, "
@@ -144,34 +147,47 @@ BOUNDS = ("rcp string, model string, member string, year int, day int, variable
           "patch_id bigint, lat_min double, lat_max double, lon_min double, lon_max double")
 
 
-def test_box_points_of_an_ordinary_box_lie_on_the_lattice(spark):
+def test_donors_of_an_ordinary_box_include_its_bounds(spark):
     bounds = spark.createDataFrame(
-        [("historical", "m", "r1", 1996, 1, "tas", 3, 59.875, 60.375, 9.875, 10.375)], BOUNDS)
-    grid = build(spark, [])
-    pts = sorted((r["lat"], r["lon"]) for r in G.box_cells(bounds, grid).collect())
-    assert pts == sorted((59.875 + 0.25 * a, 9.875 + 0.25 * b)
+        [("historical", "m", "r1", 1996, 1, "tas", 3, 80.125, 80.625, 101.875, 102.375)], BOUNDS)
+    pts = sorted((r["lat"], r["lon"]) for r in G.patch_donors(bounds, build(spark, []), variables=["tas"]).collect())
+    assert pts == sorted((80.125 + 0.25 * a, 101.875 + 0.25 * b)
                          for a in range(3) for b in range(3))
 
 
 def test_box_across_the_stored_seam_takes_the_file_longitudes(spark):
     # A file stored west to east across 180: lon 179.625, 179.875, -179.875, -179.625.
     lons = [179.625, 179.875, -179.875, -179.625]
-    rows = [("historical", "m", "r1", 1996, 1, 0, j, 60.125, lon, 270.0, 260.0, 280.0)
-            for j, lon in enumerate(lons)]
+    rows = [("historical", "m", "r1", 1996, 1, i, j, 59.875 + 0.25 * i, lon, 270.0, 260.0, 280.0)
+            for i in range(3) for j, lon in enumerate(lons)]
     grid = spark.createDataFrame(rows, SCHEMA)
     # Holes at j = 1 and 2 give a box from -180.125 to 180.125.
     bounds = spark.createDataFrame(
         [("historical", "m", "r1", 1996, 1, "tas", 1, 59.875, 60.375, -180.125, 180.125)],
         BOUNDS)
-    pts = sorted((r["lat"], r["lon"]) for r in G.box_cells(bounds, grid).collect())
+    pts = sorted((r["lat"], r["lon"]) for r in G.patch_donors(bounds, grid, variables=["tas"]).collect())
     assert pts == sorted((lat, lon) for lat in (59.875, 60.125, 60.375) for lon in lons)
 
 
+def test_donors_of_boxes_of_all_widths_equal_a_search(spark):
+    rng = np.random.default_rng(8)
+    cells = [(float(a), float(b)) for a, b in zip(rng.uniform(-90, 90, 400).round(3), rng.uniform(-180, 360, 400).round(3))]
+    grid = spark.createDataFrame([("historical", "m", "r1", 1996, 1, k, k, *c, None if k % 9 == 0 else 1.0, 1.0, 1.0)
+                                  for k, c in enumerate(cells)], SCHEMA)
+    boxes = []
+    for k, width in enumerate([0.5, 3.0, 40.0, 179.5, 180.5, 361.0]):
+        lat, lon = float(rng.uniform(-90, 0)), float(rng.uniform(-180, -1))
+        boxes.append(("historical", "m", "r1", 1996, 1, "tas", k, lat, lat + width / 2, lon, lon + width))
+    got = {(r["patch_id"], r["i"]) for r in G.patch_donors(spark.createDataFrame(boxes, BOUNDS), grid, variables=["tas"]).collect()}
+    assert got == {(b[6], k) for b in boxes for k, (lat, lon) in enumerate(cells)
+                   if k % 9 and b[7] <= lat <= b[8] and b[9] <= lon <= b[10]} and len(got) > 300
+
+
 def test_donors_exclude_holes_and_other_variables(spark):
     df = build(spark, [(2, 3)], days=(1,), hole_values=(None,))
     holes = G.find_holes(df, variables=["tas"])
     bounds = G.patch_bounds(G.label_patches(holes))
-    donors = G.patch_donors(bounds, df, variables=["tas"], holes=holes).collect()
+    donors = G.patch_donors(bounds, df, variables=["tas"]).collect()
     cells = sorted((r["i"], r["j"]) for r in donors)
     assert cells == sorted((i, j) for i in (1, 2, 3) for j in (2, 3, 4) if (i, j) != (2, 3))
     assert all(r["variable"] == "tas" and r["value"] == plane(r["i"], r["j"], 1) for r in donors)
@@ -254,3 +270,22 @@ def test_an_ocean_with_coasts_and_islands_is_filled():
     water[[0, -1]] = water[:, [0, -1]] = False
     error, empty, seconds = shore(water)
     assert error < 1e-9 and empty == 0 and seconds < 60
+
+
+@pytest.mark.parametrize("size", [1, 3, 1000])
+def test_groups_stay_whole_over_batches_of_any_size(spark, size):
+    rows = [(k, n) for k, count in enumerate([1, 7, 2, 2, 30, 1]) for n in range(count)]
+
+    def sums(t):
+        starts = group_starts(t, ["k"])
+        return pa.table({"k": t.column("k").take(pa.array(starts[:-1])), "n": pa.array(np.add.reduceat(t.column("n").to_numpy(), starts[:-1]))})
+
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, size)
+    try:
+        schema = T.StructType([T.StructField("k", T.LongType()), T.StructField("n", T.LongType())])
+        got = map_sorted_groups(spark.createDataFrame(rows, schema), ["k"], sums, schema).collect()
+    finally:
+        spark.conf.set(setting, before)
+    assert sorted(map(tuple, got)) == [(k, c * (c - 1) // 2) for k, c in enumerate([1, 7, 2, 2, 30, 1])]
