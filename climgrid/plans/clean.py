@@ -26,19 +26,31 @@ def clean_grid(raw: DataFrame, variables=VARIABLES, reorder: bool = True,
                gridsize: float = 0.25, minlat: float = -85.0,
                maxlat: float = 85.0) -> DataFrame:
     """The analysis-ready daily grid, one row per current row."""
+    return clean_current(stage_current(raw, variables), reorder, gridsize, minlat, maxlat)
+
+
+def stage_current(raw: DataFrame, variables=VARIABLES) -> DataFrame:
+    """Current rows with invalid values masked, written once in the shared folder.
+
+    They feed the hole search, the donor search and the output, and whatever
+    else a job asks of the grid: the delivered rows are read and shuffled only once.
+    """
     present = [v for v in variables if v in raw.columns]
     cols = [c for c in CLEAN_COLUMNS if c in raw.columns and c not in VARIABLES] + present
-    # The current rows feed the hole search, the donor search and the output:
-    # staged once in the shared folder, the delivered grid is read and
-    # shuffled only once and the lineage is cut there.
-    cur = stage(grid.mask_invalid(current_grid(raw), present).select(*cols), "current_grid")
+    return stage(grid.mask_invalid(current_grid(raw), present).select(*cols), "current_grid")
+
+
+def clean_current(cur: DataFrame, reorder: bool = True, gridsize: float = 0.25, minlat: float = -85.0,
+                  maxlat: float = 85.0) -> DataFrame:
+    """Fill the holes of staged current rows and put their longitudes in order; see :func:`clean_grid`."""
+    present = [v for v in VARIABLES if v in cur.columns]
     fills = gapfill.fill_holes(cur, gapfill.GRID_SLICE, present, gridsize, minlat, maxlat)
     filled = gapfill.apply_fills(cur, fills, gapfill.GRID_SLICE, present)
     if reorder:
         out = grid.reorder_longitude(filled)
     else:
         out = grid.standardize_longitude(filled, "lon")
-    return out.select(*cols)
+    return out.select(*cur.columns)
 
 
 def clean_pattern(raw: DataFrame, gridsize: float = 0.25, minlat: float = -85.0,

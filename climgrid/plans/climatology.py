@@ -17,7 +17,7 @@ from ..operators import indicators as I
 from ..operators import periods as P
 from ..operators import regions as R
 from ..operators.dims import broadcast_if_small
-from .clean import clean_grid, clean_pattern
+from .clean import clean_current, clean_grid, clean_pattern, stage_current
 
 SCENARIO = ("rcp", "model", "member")
 
@@ -39,14 +39,30 @@ def annual_long(cleaned: DataFrame, indicators=I.PRODUCT_INDICATORS) -> DataFram
     return I.stack_years(cleaned, indicators)
 
 
+def period_rows(raw: DataFrame, periods: DataFrame, indicators=I.PRODUCT_INDICATORS) -> DataFrame:
+    """Staged current rows of the years that some period lists, with the variables that ``indicators`` need.
+
+    The one read of the delivered grid in a climatology job: period means, the
+    audit of years and the grid's cells all come from these rows.
+    """
+    return stage_current(period_year_filter(raw, periods), indicator_variables(indicators))
+
+
+def indicator_variables(indicators) -> list[str]:
+    """The variables that ``indicators`` are computed from."""
+    return sorted({ind.variable for ind in indicators})
+
+
 def period_grid(raw: DataFrame, periods: DataFrame,
                 indicators=I.PRODUCT_INDICATORS) -> DataFrame:
     """Period-mean grids of every indicator and complete scenario-period."""
-    raw = period_year_filter(raw, periods)
-    variables = sorted({ind.variable for ind in indicators})
-    cleaned = clean_grid(raw, variables=variables, reorder=False)
-    complete = P.complete_periods(P.present_years(raw, variables), periods)
-    return P.period_mean(annual_long(cleaned, indicators), periods, complete)
+    return period_grid_of(period_rows(raw, periods, indicators), periods, indicators)
+
+
+def period_grid_of(rows: DataFrame, periods: DataFrame, indicators=I.PRODUCT_INDICATORS) -> DataFrame:
+    """:func:`period_grid` of rows that :func:`period_rows` staged."""
+    complete = P.complete_periods(P.present_years(rows, indicator_variables(indicators)), periods)
+    return P.period_mean(annual_long(clean_current(rows, reorder=False), indicators), periods, complete)
 
 
 def clipped_weights(weights: DataFrame, cells: DataFrame) -> DataFrame:

@@ -228,12 +228,12 @@ def grid_to_segments(spark: SparkSession, root: str) -> DataFrame:
 
 def _regional_period(spark, root, levels, indicators=I.PRODUCT_INDICATORS,
                      pernames=None):
-    raw = T.daily_grid(spark, root)
     periods = T.period_defs(spark, root)
     if pernames is not None:
         periods = periods.filter(F.col("pername").isin(list(pernames)))
-    pg = CM.period_grid(raw, periods, indicators)
-    wl = R.level_weights(_weights_on_grid(spark, root, raw), levels)
+    rows = CM.period_rows(T.daily_grid(spark, root), periods, indicators)
+    pg = CM.period_grid_of(rows, periods, indicators)
+    wl = R.level_weights(_weights_on_grid(spark, root, rows), levels)
     keys = ["indicator", "variable", *SCENARIO, "pername", "season"]
     return R.weighted_region_mean(pg, wl, keys)
 
@@ -472,7 +472,8 @@ def scenario_sweep(spark: SparkSession, root: str) -> DataFrame:
     """Every job of the product axes, regional and gridded, in one run."""
     return SC.scenario_sweep(T.daily_grid(spark, root), T.period_defs(spark, root),
                              T.segment_weights(spark, root),
-                             report=new_work_path(spark, "incomplete_periods"))
+                             report=new_work_path(spark, "incomplete_periods"),
+                             scenarios=T.file_catalog(spark, root))
 
 
 # ------------------------------------------------------------------ patterns

@@ -7,7 +7,7 @@ import pytest
 from climgrid.operators import ensemble as EN
 from climgrid.operators import impacts as IM
 from climgrid.operators import regions as R
-from climgrid.plans import impacts, refresh
+from climgrid.plans import impacts, outputs, refresh, scenarios
 from climgrid.schemas import DAILY_GRID, PERIOD_DEFS, PERIOD_GRID, SEGMENT_WEIGHTS
 from climgrid.sources import weights_csv
 
@@ -116,6 +116,50 @@ def test_user_indicators_reach_regions_and_gaps_are_reported(spark, tmp_path):
     assert {(r["pername"], tuple(r["missing_years"])) for r in gaps} == {("broken", (1992,))}
 
 
+def test_refresh_takes_file_years_that_arrive_at_the_same_time(spark, tmp_path):
+    path = f"{tmp_path}/series"
+    old = raw_rows(DAILY_GRID, (1990,), 1, 1)
+    both = spark.createDataFrame(old + raw_rows(DAILY_GRID, (1991,), 1, 1), DAILY_GRID)
+    assert refresh.refresh_region_series(spark, spark.createDataFrame(old, DAILY_GRID), segments(spark), path) == 1
+    assert refresh.refresh_region_series(spark, both, segments(spark), path) == 2
+    assert refresh.refresh_region_series(spark, both, segments(spark), path) == 2
+    assert {(r["year"], r["run"]) for r in refresh.read_region_series(spark, path).collect()} == {(1990, 1), (1991, 2)}
+
+
+def test_ingest_keeps_quarantined_rows_of_other_files(spark, tmp_path):
+    names = DAILY_GRID.fieldNames()
+
+    def delivery(file, days):
+        rows = [dict(zip(names, raw_rows(DAILY_GRID, (1990,), day, 1)[0])) | {"source_file": file, "model": file} for day in days]
+        return spark.createDataFrame([tuple(r[n] for n in names) for r in rows], DAILY_GRID)
+
+    landed, bad = f"{tmp_path}/landed", f"{tmp_path}/bad"
+    for file, days in (("a", (1, 400, 500)), ("b", (1, 600)), ("b", (1, 700))):
+        outputs.ingest(delivery(file, days), landed, bad)
+    assert {(r["source_file"], r["day"]) for r in spark.read.parquet(bad).collect()} == {("a", 400), ("a", 500), ("b", 700)}
+    assert spark.read.parquet(landed).count() == 2
+
+
+def test_sweep_reads_each_listed_year_once(spark, tmp_path):
+    raw = spark.createDataFrame(raw_rows(DAILY_GRID, (1990, 1991), 1, 1) + raw_rows(DAILY_GRID, (1970, 1992), 1, 1, tasmax=320.0), DAILY_GRID)
+    periods = spark.createDataFrame([("whole", "historical", [1990, 1991]), ("broken", "historical", [1991, 1995])], PERIOD_DEFS)
+    read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    listed = raw.where("year in (1990, 1991, 1995)").mapInArrow(count, DAILY_GRID)
+    idle = spark.createDataFrame([("historical", "idle", "r1")], "rcp string, model string, member string")
+    out = scenarios.scenario_sweep(listed, periods, segments(spark), report=f"{tmp_path}/gaps", scenarios=idle).collect()
+    assert read.value == 2
+    got = {(r["indicator"], r["agglev"], r["region"] or r["lat"]): r["value"] for r in out if r["indicator"] == "frost_days"}
+    assert got == {("frost_days", "hierid", "R"): 1.0, ("frost_days", "ISO", "C"): 1.0, ("frost_days", "grid025", 1.125): 1.0}
+    gaps = {(r["model"], r["pername"], tuple(r["missing_years"])) for r in spark.read.parquet(f"{tmp_path}/gaps").collect()}
+    assert gaps == {("m", "broken", (1995,)), ("idle", "broken", (1991, 1995)), ("idle", "whole", (1990, 1991))}
+
+
 def test_refresh_replaces_only_touched_years(spark, tmp_path):
     path = f"{tmp_path}/series"
     old = raw_rows(DAILY_GRID, (1990, 1991), 1, 1)
