@@ -15,6 +15,8 @@ once per region.
 
 from __future__ import annotations
 
+import sys
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -109,6 +111,23 @@ def people_or_area(weights: DataFrame, levels) -> DataFrame:
                     F.when(F.col("_counted"), F.col("_pop")).otherwise(F.col("_area")).alias("w")))
 
 
+def weights_with_backup(weights: DataFrame, levels, columns=WEIGHT_COLUMNS, backup: str = "areawt") -> DataFrame:
+    """Long weights like :func:`level_weights`, each column for each of ``levels``, with ``weight_used``.
+
+    A missing, infinite or negative weight counts as 0. A region whose weights in a column are all
+    0 takes those of ``backup``, and ``weight_used`` says so.
+    """
+    usable = {c: F.when(F.col(c).between(0, sys.float_info.max), F.col(c)).otherwise(0.0) for c in {*columns, backup}}
+    stacked = F.array(*[F.struct(F.lit(lev).alias("agglev"), F.col(lev).alias("region"), F.lit(c).alias("aggwt"), usable[c].alias("_own"))
+                        for lev in levels for c in columns])
+    long = weights.select("lat", "lon", usable[backup].alias("_backup"), F.inline(stacked))
+    counted = long.groupBy("agglev", "region", "aggwt").agg((F.max("_own") > 0).alias("_counted"))
+    return (long.join(broadcast_if_small(counted), ["agglev", "region", "aggwt"])
+            .select("lat", "lon", "agglev", "region", "aggwt",
+                    F.when(F.col("_counted"), F.col("aggwt")).otherwise(F.lit(backup)).alias("weight_used"),
+                    F.when(F.col("_counted"), F.col("_own")).otherwise(F.col("_backup")).alias("w")))
+
+
 def weighted_region_mean(values: DataFrame, weights_long: DataFrame, keys,
                          value: str = "value", renormalize: bool = False) -> DataFrame:
     """Weighted mean of ``value`` per ``keys`` and region.

@@ -6,12 +6,15 @@ reduced to annual values per cell first; only those meet periods and weights.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import ensemble as EN
 from ..operators import impacts as IM
 from ..operators import indicators as I
+from ..operators import neighbours as N
 from ..operators import periods as P
 from ..operators import regions as R
 from ..session import new_work_path, stage
@@ -146,3 +149,18 @@ def custom_indicator_climatology(spark: SparkSession, root: str) -> DataFrame:
     """Longest frost spell and monthly diurnal range, carried through periods and regions."""
     return user_climatology(T.period_grid(spark, root), T.period_defs(spark, root), T.segment_weights(spark, root),
                             [IM.FROST_SPELL, IM.DIURNAL_RANGE], new_work_path(spark, "incomplete_periods"))
+
+
+def grid_wide_indicators(cleaned: DataFrame, cells=(), days=()) -> DataFrame:
+    """Every indicator that looks across cells, per file-year; ``lat`` and ``lon`` are NULL for those of the whole map."""
+    place = {c: F.lit(None).cast("double").alias(c) for c in ("lat", "lon")}
+    parts = [(f, N.cell_indicator(cleaned, f), {}) for f in cells] + [(f, N.day_indicator(cleaned, f), place) for f in days]
+    out = [found.select(F.lit(f.name).alias("indicator"), *YEAR, *[no.get(c, F.col(c)) for c in ("lat", "lon")], "value")
+           for f, found, no in parts]
+    return reduce(DataFrame.unionByName, out)
+
+
+def grid_wide_indicator(spark: SparkSession, root: str) -> DataFrame:
+    """Each cell's contrast with its neighbours, and the greatest share of the map that is hot on one day."""
+    cleaned = stage(clean_grid(T.daily_grid(spark, root), ["tas", "tasmax"], reorder=False), "cleaned_grid")
+    return grid_wide_indicators(cleaned, [N.LOCAL_CONTRAST], [N.HOT_EXTENT])

@@ -280,7 +280,7 @@ def product_region_rows(spark: SparkSession, root: str) -> DataFrame:
 def _publish_product(spark, root, levels, pernames, name):
     rows = _product(spark, root, levels, pernames, with_attributes=True)
     cols = [c for c in rows.columns if c != "attributes"]
-    return SK.publish(spark, rows, new_work_path(spark, name), SK.JOB_PARTITIONS, columns=cols)
+    return SK.publish(spark, rows, new_work_path(spark, name), SK.JOB_PARTITIONS, columns=cols, many_small=True)
 
 
 def product_regions(spark: SparkSession, root: str) -> DataFrame:
@@ -308,7 +308,7 @@ def period_climatology(spark: SparkSession, root: str) -> DataFrame:
         "season", "region", "value", "attributes")
     # One output per job: a partition per job's fields.
     return SK.publish(spark, out, new_work_path(spark, "period_climatology"),
-                      SK.JOB_PARTITIONS)
+                      SK.JOB_PARTITIONS, many_small=True)
 
 
 def _gridded(spark, root, indicators, pernames):
