@@ -28,8 +28,8 @@ from .textbytes import prepare_workers
 
 PIECE = "id long, piece int, start long, length long, ids_crc32 long"
 #: Words whose ids a worker keeps, and the longest of them.
-KNOWN_WORDS, LONGEST_WORD = 200_000, 40
-_BATCH_WORDS = 10_000
+KNOWN_WORDS, LONGEST_WORD = 1_000_000, 40
+_BATCH_WORDS = 100
 
 
 class WordTokenizer:
@@ -46,22 +46,27 @@ class WordTokenizer:
         self.known: dict[bytes, bytes] = {}
 
     def _encode(self, words: list[bytes]) -> Iterator[bytes]:
+        """Encode new words as one text, as a call takes longer than a word; a token belongs to the word in which it begins."""
         for k in range(0, len(words), _BATCH_WORDS):
-            for found in self.tokenizer.encode_batch([w.decode() for w in words[k:k + _BATCH_WORDS]], add_special_tokens=False):
-                yield np.array(found.ids, "<u4").tobytes()
-
-    def __call__(self, text: str) -> bytes:
-        """The ids as unsigned little-endian numbers of 32 bits."""
-        words = text.encode().split()
-        new = list(set(words) - self.known.keys())
-        if not new:
-            return b"".join(map(self.known.__getitem__, words))
-        ids = dict(zip(new, self._encode(new), strict=True))
-        out = b"".join([ids[w] if w in ids else self.known[w] for w in words])
+            some = [w.decode() for w in words[k:k + _BATCH_WORDS]]
+            found = self.tokenizer.encode(" ".join(some), add_special_tokens=False)
+            begins = np.cumsum([0, *(len(w) + 1 for w in some)])
+            cuts = 4 * np.searchsorted(np.array([a for a, _ in found.offsets], np.int64), begins)
+            ids = np.array(found.ids, "<u4").tobytes()
+            yield from (ids[a:b] for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist(), strict=True))
+
+    def __call__(self, texts: list[str]) -> Iterator[bytes]:
+        """The ids of each text as unsigned little-endian numbers of 32 bits."""
+        texts = [t.encode().split() for t in texts]
+        new = list(set().union(*texts) - self.known.keys())
+        self.known.update(zip(new, self._encode(new), strict=True))
+        for words in texts:
+            yield b"".join(map(self.known.__getitem__, words))
+        for word in new:
+            if len(word) > LONGEST_WORD:
+                del self.known[word]
         if len(self.known) > KNOWN_WORDS:
             self.known.clear()
-        self.known.update((w, x) for w, x in ids.items() if len(w) <= LONGEST_WORD)
-        return out
 
 
 @lru_cache(maxsize=1)
@@ -76,8 +81,8 @@ def _cut(definition: str, room: int, end_id: int):
         encode = _tokenizer(definition)
         for batch in batches:
             rows, piece, start, length, crc = [], [], [], [], []
-            for row, text in enumerate(batch.column("text")):
-                ids = encode(text.as_py() or "") + end
+            for row, ids in enumerate(encode([t or "" for t in batch.column("text").to_pylist()])):
+                ids += end
                 for k, at in enumerate(range(0, len(ids), 4 * room)):
                     part = ids[at:at + 4 * room]
                     rows.append(row)
