@@ -83,11 +83,12 @@ def _compare(cosine: float):
         places = vectors / norms[:, None] @ _lines(vectors.shape[1])[:, 1:]
         left, right = np.flatnonzero(side != 1), np.flatnonzero(side != 0)  # 2: both sides
         order = np.argsort(places[right], axis=0)
-        rank = np.empty(order.shape, np.uint16)
-        np.put_along_axis(rank, order, np.arange(len(right), dtype=np.uint16)[:, None], 0)
+        number = np.uint16 if len(right) < 1 << 16 else np.uint32  # vectors of one direction may fill a block beyond its size
+        rank = np.empty(order.shape, number)
+        np.put_along_axis(rank, order, np.arange(len(right), dtype=number)[:, None], 0)
         rank = np.ascontiguousarray(rank.T)
         window = [[np.searchsorted(places[right[order[:, k]], k], places[left, k] + d) for d in (-width, width)] for k in range(LINES)]
-        window = np.array(window, np.uint16)
+        window = np.array(window, number)
         labels, links = np.arange(len(ids)), np.zeros(len(ids), np.int64)
         for at in range(0, len(left), 32):
             some = left[at:at + 32]

@@ -1,4 +1,5 @@
 import numpy as np
+import pyarrow as pa
 
 from climgrid.llm import vector_dedup
 from climgrid.llm.vector_dedup import link_vectors, near_duplicate_vectors
@@ -42,3 +43,12 @@ def test_whole_table_equals_brute_force(spark, data_dir):
 
 def test_empty_table(spark):
     assert link_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
+
+
+def test_more_vectors_of_one_direction_than_16_bits_count():
+    n = 70_000
+    sizes = np.linspace(1, 2, n)[:, None] * np.array([[0.6, 0.8]])
+    table = pa.table({"id": np.arange(n), "copies": np.ones(n, np.int64), "side": np.where(np.arange(n) < 5, 0, 1),
+                      "data": [v.tobytes() for v in sizes]})
+    found = vector_dedup._compare(0.95)(table)
+    assert found["n_links"].to_pylist() == [n - 5] * 5 + [5] * (n - 5) and set(found["other"].to_pylist()) == {0}
