@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import columns as C
+from ..session import stage, unstage
 from .dims import broadcast_if_small
 
 WEIGHT_COLUMNS = ("areawt", "popwt", "cropwt")
@@ -57,10 +58,16 @@ def unmatched_segments(weights: DataFrame, cells: DataFrame) -> DataFrame:
 
 
 def require_matched(weights: DataFrame, cells: DataFrame) -> None:
-    """Raise when some weights row has no grid cell (clip first to proceed)."""
-    bad = unmatched_segments(weights, cells).limit(1).collect()
-    if bad:
-        raise ValueError(f"weights row without a grid cell: {bad[0].asDict()}")
+    """Raise when some weights rows have no grid cell (clip first to proceed).
+
+    All of them are written to a table that the error names, as there may be many; it shows the first ten.
+    """
+    bad = stage(unmatched_segments(weights, cells), "weights_off_grid")
+    n = bad.count()
+    if n:
+        some = [r.asDict() for r in bad.orderBy("lat", "lon").limit(10).collect()]
+        raise ValueError(f"{n} weights rows without a grid cell, all listed in {bad.inputFiles()[0].rpartition('/')[0]}: {some}")
+    unstage(bad)
 
 
 def backup_weight(weights: DataFrame, weight: str = "popwt", backup: str = "areawt",

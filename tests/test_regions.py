@@ -78,3 +78,12 @@ def test_clip_and_unmatched(spark):
     assert unmatched == [(2.0, 2.0), (9.0, 1.0)]
     with pytest.raises(ValueError):
         R.require_matched(w, cells)
+
+
+def test_all_rows_off_the_grid_are_named(spark):
+    w = spark.createDataFrame([(float(k), 0.5, f"R{k}") for k in range(15)], "lat double, lon double, hierid string")
+    with pytest.raises(ValueError, match="^12 weights rows .*'R3'") as error:
+        R.require_matched(w, w.where("lat < 3"))
+    folder = str(error.value).split(" listed in ")[1].split(": [")[0]
+    assert {r["hierid"] for r in spark.read.parquet(folder).collect()} == {f"R{k}" for k in range(3, 15)}
+    R.require_matched(w, w)
