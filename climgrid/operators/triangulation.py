@@ -51,8 +51,11 @@ def edge_components(i: np.ndarray, j: np.ndarray, group: np.ndarray | None = Non
         hit = sorted_code[pos] == target
         us.append(np.nonzero(hit)[0])
         vs.append(order[pos[hit]])
-    u = np.concatenate(us)
-    v = np.concatenate(vs)
+    return pair_components(n, np.concatenate(us), np.concatenate(vs))
+
+
+def pair_components(n: int, u: np.ndarray, v: np.ndarray) -> np.ndarray:
+    """The smallest member of each of ``n`` items' group, where the pairs ``u[k]``-``v[k]`` join groups."""
     label = np.arange(n, dtype=np.int64)
     while True:
         new = label.copy()

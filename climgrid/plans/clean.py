@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ..functions import columns as C
 from ..operators import gapfill, grid
 from ..operators.current import current_grid, current_pattern
-from ..schemas import VARIABLES
+from ..schemas import MEASURES, VARIABLES
 from ..session import stage
 
 CLEAN_COLUMNS = ("rcp", "model", "member", "year", "month", "day", "time", "i", "j",
@@ -43,7 +43,7 @@ def stage_current(raw: DataFrame, variables=VARIABLES) -> DataFrame:
 def clean_current(cur: DataFrame, reorder: bool = True, gridsize: float = 0.25, minlat: float = -85.0,
                   maxlat: float = 85.0) -> DataFrame:
     """Fill the holes of staged current rows and put their longitudes in order; see :func:`clean_grid`."""
-    present = [v for v in VARIABLES if v in cur.columns]
+    present = [v for v in MEASURES if v in cur.columns]
     fills = gapfill.fill_holes(cur, gapfill.GRID_SLICE, present, gridsize, minlat, maxlat)
     filled = gapfill.apply_fills(cur, fills, gapfill.GRID_SLICE, present)
     if reorder:

@@ -56,6 +56,8 @@ TABLES = {
 
 # Measure columns of the daily grid, with the indicator each one feeds.
 VARIABLES = ("tas", "tasmin", "tasmax")
+# All measures that cleaning fills and masks; the daily grid has no precipitation, period grids do.
+MEASURES = (*VARIABLES, "pr")
 
 
 def require_columns(df: DataFrame, columns, what: str = "input") -> DataFrame:
