@@ -17,9 +17,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.components import connected_components
 from ..session import stage
 from ..sources.tables import table_path
-from .components import connected_components
 from .textbytes import SPACED_WORDS, SpanHasher, mix, prepare_workers, run_hashes, text_blocks, word_spans
 
 #: With 14 bands of 3 values, a pair with a similarity of 0.8 shares a table key with a probability of 0.9999.
@@ -101,6 +101,36 @@ def _similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
     return 100 * both >= percent * (small + large - both)
 
 
+class Prefixes:
+    """The rarest elements of each set, by which sets of a similarity of ``percent`` / 100 must meet.
+
+    Such sets share at least that part of either one, so that one of the others can't be their first shared element.
+    """
+
+    def __init__(self, sets: list[np.ndarray], percent: int) -> None:
+        self.percent, self.sizes = percent, np.array([len(s) for s in sets])
+        owner = np.repeat(np.arange(len(sets)), self.sizes)
+        _, element, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+        element = element[np.lexsort((element, count[element], owner))]
+        place = np.arange(len(owner)) - np.repeat(np.cumsum(self.sizes) - self.sizes, self.sizes)
+        length = self.sizes + percent * -self.sizes // 100 + 1
+        kept = place < length[owner]
+        element, owner, place = element[kept], owner[kept], place[kept]
+        self.begin = np.searchsorted(owner, np.arange(len(sets) + 1))
+        order = np.argsort(element, kind="stable")
+        self.owner, self.place = owner[order], place[order]
+        self.low, self.high = (np.searchsorted(element[order], element, side=side) for side in ("left", "right"))
+
+    def candidates(self, k: int) -> np.ndarray:
+        """Sets, ``k`` included, that have enough elements left from the first one on that they share with ``k``."""
+        own = slice(self.begin[k], self.begin[k + 1])
+        n = self.high[own] - self.low[own]
+        at = np.repeat(self.low[own] - np.cumsum(n) + n, n) + np.arange(n.sum())
+        others, first = np.unique(self.owner[at], return_index=True)
+        left = np.minimum(self.sizes[k] - np.repeat(np.arange(len(n)), n)[first], self.sizes[others] - self.place[at[first]])
+        return others[(100 + self.percent) * left >= self.percent * (self.sizes[k] + self.sizes[others])]
+
+
 def link_sets(sets: list[np.ndarray], sides: np.ndarray, percent: int) -> np.ndarray:
     """Labels that join all sets connected by links between candidates.
 
@@ -108,7 +138,7 @@ def link_sets(sets: list[np.ndarray], sides: np.ndarray, percent: int) -> np.nda
     side are another task's work) and 2 for a group in one piece. The set whose
     MinHash values are the most common is compared with all others first. As
     only connections matter, a set is then compared with the candidates that it
-    isn't yet connected with, likeliest first.
+    isn't yet connected with, likeliest first, as far as their rarest elements allow a link.
     """
     values = min_hashes(sets)
     bands = band_hashes(values)
@@ -117,16 +147,15 @@ def link_sets(sets: list[np.ndarray], sides: np.ndarray, percent: int) -> np.nda
         _, which, counts = np.unique(column, return_inverse=True, return_counts=True)
         common += counts[which]
     hub = int(np.argmax(common))
-    sizes = np.array([len(s) for s in sets])
     labels = np.arange(len(sets))
     for k in range(len(sets)):
         if k != hub and _similar(sets[k], sets[hub], percent):
             labels[k] = labels[hub]
-    settled = labels == labels[hub]
-    for k in np.flatnonzero(~settled):
-        small, large = np.minimum(sizes, sizes[k]), np.maximum(sizes, sizes[k])
-        open_ = (labels != labels[k]) & (100 * small >= percent * large) & ((sides != sides[k]) | (sides == 2))
-        others = np.flatnonzero(open_)
+    unsettled = np.flatnonzero(labels != labels[hub])
+    prefixes = Prefixes(sets, percent) if len(unsettled) else None
+    for k in unsettled:
+        others = prefixes.candidates(k)
+        others = others[(labels[others] != labels[k]) & ((sides[others] != sides[k]) | (sides[others] == 2))]
         same = bands[others] == bands[k]
         others = others[same[:, :BANDS].any(1) & same[:, BANDS:].any(1)]
         for other in others[np.argsort(-(values[others] == values[k]).sum(1), kind="stable")]:

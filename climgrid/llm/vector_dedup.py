@@ -17,9 +17,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.components import connected_components
 from ..session import stage
 from ..sources.tables import table_path
-from .components import connected_components
 from .textbytes import prepare_workers
 
 LINES = 32

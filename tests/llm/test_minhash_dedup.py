@@ -1,6 +1,8 @@
 import random
 
-from climgrid.llm.components import connected_components
+import numpy as np
+
+from climgrid.llm import minhash_dedup
 from climgrid.llm.minhash_dedup import minhash_components, near_duplicate_documents
 
 SPACES = " \t\n\r\x0b\x0c"
@@ -55,7 +57,24 @@ def test_whole_table_equals_brute_force(spark, folder):
     assert {tuple(r) for r in near_duplicate_documents(spark, folder).collect()} == brute_force(docs, 4)
 
 
-def test_connected_components_of_a_path_a_star_and_a_loop(spark):
-    links = [(k, k + 1) for k in range(10, 40)] + [(100, k) for k in range(50, 60)] + [(7, 7), (None, 3)]
-    got = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "x long, y long"), "x", "y").collect()}
-    assert got == {**dict.fromkeys(range(10, 41), 10), **dict.fromkeys([*range(50, 60), 100], 50)}
+def test_only_likely_pairs_are_compared(monkeypatch):
+    """Sets that share 60% of their elements are all candidates of each other, but none is compared in full."""
+    rng = np.random.default_rng(1)
+    common = rng.integers(0, 2**63, 30, dtype=np.uint64)
+    sets = [np.unique(np.concatenate((common, rng.integers(0, 2**63, 10, dtype=np.uint64)))) for _ in range(2000)]
+    sets[70] = np.unique(np.concatenate((sets[60][:-1], sets[50][-1:])))
+    compared = []
+    monkeypatch.setattr(minhash_dedup, "_similar", lambda a, b, percent, real=minhash_dedup._similar: compared.append(1) or real(a, b, percent))
+    labels = minhash_dedup.link_sets(sets, np.full(2000, 2), 80)
+    assert labels[70] == labels[60] and len(set(labels)) == 1999
+    assert len(compared) < 3 * len(sets)
+
+
+def test_prefixes_miss_no_similar_set():
+    rng = np.random.default_rng(2)
+    for percent in (50, 80, 100):
+        sets = [np.unique(rng.integers(0, 40, rng.integers(1, 60), dtype=np.uint64)) for _ in range(150)]
+        prefixes = minhash_dedup.Prefixes(sets, percent)
+        for k in range(len(sets)):
+            found = set(prefixes.candidates(k).tolist())
+            assert found >= {j for j in range(len(sets)) if minhash_dedup._similar(sets[k], sets[j], percent)}
