@@ -33,6 +33,15 @@ TEMPLATES = [
     ("apache-2", "Licensed under the Apache License, Version 2.0"),
     ("gpl-3", "This work is licensed under the GNU General Public License, version 3"),
     ("gpl-2", "This program is licensed under the GNU General Public License, version 2"),
+    ("gpl-3", "GNU General Public License as published by the Free Software Foundation, either version 3 of the License"),
+    ("gpl-2", "GNU General Public License as published by the Free Software Foundation; either version 2 of the License"),
+    ("lgpl-3", "This work is licensed under the GNU Lesser General Public License, version 3"),
+    ("lgpl-3", "licensed under the GNU Lesser General Public License, version 3"),
+    ("lgpl-3", "GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License"),
+    ("agpl-3", "This work is licensed under the GNU Affero General Public License, version 3"),
+    ("agpl-3", "licensed under the GNU Affero General Public License, version 3"),
+    ("agpl-3", "GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License"),
+    ("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"),
     ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
     ("mpl-2", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
 ]

@@ -65,6 +65,19 @@ def test_notices_get_the_license_they_state(spark):
     assert {text: got[k] for k, text in enumerate(expected)} == expected
 
 
+def test_usual_headers_of_common_licenses(spark):
+    header = ("This program is free software: you can redistribute it and/or modify\nit under the terms of the GNU {}General Public License as "
+              "published by\nthe Free Software Foundation, either version 3 of the License, or\n(at your option) any later version.")
+    isc = ("Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted, provided "
+           "that the above\ncopyright notice and this permission notice appear in all copies.")
+    named = "This work is licensed under the GNU {} General Public License, version 3."
+    expected = {header.format(""): "gpl-3", header.format("Lesser "): "lgpl-3", header.format("Affero "): "agpl-3", isc: "isc",
+                named.format("Lesser"): "lgpl-3", named.format("Affero"): "agpl-3"}
+    docs = spark.createDataFrame(list(enumerate(expected)), "doc_id long, text string")
+    got = {r.id: r.labels for r in scan_licenses(docs, spark.createDataFrame(TEMPLATES, "label string, text string")).collect()}
+    assert {text: got[k] for k, text in enumerate(expected)} == expected
+
+
 def test_notices_wrapped_over_lines_are_found(spark):
     texts = ["Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that",
              "This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. If a copy"]
