@@ -48,7 +48,19 @@ def test_empty_table(spark):
 def test_more_vectors_of_one_direction_than_16_bits_count():
     n = 70_000
     sizes = np.linspace(1, 2, n)[:, None] * np.array([[0.6, 0.8]])
-    table = pa.table({"id": np.arange(n), "copies": np.ones(n, np.int64), "side": np.where(np.arange(n) < 5, 0, 1),
+    table = pa.table({"id": np.arange(n), "copies": np.ones(n, np.int64), "side": np.where(np.arange(n) < 5, 0, 1), "before": [[]] * n,
                       "data": [v.tobytes() for v in sizes]})
     found = vector_dedup._compare(0.95)(table)
     assert found["n_links"].to_pylist() == [n - 5] * 5 + [5] * (n - 5) and set(found["other"].to_pylist()) == {0}
+
+
+def test_near_vectors_share_a_cell_and_others_rarely_do():
+    rng = np.random.default_rng(8)
+    planes, tables = vector_dedup.planes_and_tables(100_000, 0.95)
+    a, other, noise = (rng.normal(size=(3000, 64)) for _ in range(3))
+    a, noise = a / np.linalg.norm(a, axis=1, keepdims=True), noise - (noise * a).sum(1, keepdims=True) / (a * a).sum(1, keepdims=True) * a
+    near = 0.95 * a + np.sqrt(1 - 0.95**2) * noise / np.linalg.norm(noise, axis=1, keepdims=True)
+    cells = [np.array(next(vector_dedup._cells(planes, tables)(iter([pa.record_batch({"data": [v.tobytes() for v in x]})])))["cells"].to_pylist())
+             for x in (a, near, other)]
+    assert (cells[0] == cells[1]).any(axis=1).mean() > 0.998
+    assert (cells[0] == cells[2]).mean() < 4 / 2**planes
