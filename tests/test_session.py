@@ -2,7 +2,10 @@ import os
 import zipfile
 
 from pyspark import SparkFiles
+from pyspark.sql import functions as F
 
+from climgrid.plans.clean import stage_current
+from climgrid.schemas import DAILY_GRID
 from climgrid.session import ship_package, stage, unstage
 
 
@@ -32,3 +35,17 @@ def test_only_staged_tables_are_deleted(spark, tmp_path):
     assert os.path.isdir(folder)
     unstage(staged, staged, spark.read.parquet(own))
     assert not os.path.exists(folder) and spark.read.parquet(own).count() == 5
+
+
+def test_tasks_that_sort_get_small_shares_of_a_large_table(spark, tmp_path):
+    days = spark.range(0, 12, 1, 12).select(*[(F.col("id") if f.name == "day" else F.lit(None)).cast(f.dataType).alias(f.name) for f in DAILY_GRID])
+    days.write.parquet(f"{tmp_path}/grid")
+    grid = spark.read.schema(DAILY_GRID).parquet(f"{tmp_path}/grid").withColumn("member", F.spark_partition_id().cast("string"))
+    split, cost = "spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes"
+    before = spark.conf.get(split)
+    spark.conf.set(cost, "64m")  # each file counts as a large one
+    try:
+        tasks = stage_current(grid).select("member").distinct().count()
+    finally:
+        spark.conf.unset(cost)
+    assert tasks == 12 and spark.conf.get(split) == before
