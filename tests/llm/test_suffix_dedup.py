@@ -36,7 +36,9 @@ def test_removal_equals_brute_force(spark):
 
 def test_whole_table_equals_brute_force(spark, folder):
     docs = [tuple(r) for r in spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text").collect()]
-    assert {tuple(r) for r in repeated_passages(spark, folder).collect()} == brute_force(docs, 400)
+    got = repeated_passages(spark, folder).collect()
+    assert {tuple(r)[:-1] for r in got} == brute_force(docs, 400)
+    assert all(hashlib.sha256(r["text"].encode()).hexdigest() == r["kept_sha256"] for r in got)
 
 
 def test_empty_table_repeated_rows_and_null_ids(spark):
