@@ -6,8 +6,10 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from climgrid import session
 from climgrid.operators import gapfill as G
 from climgrid.operators.batches import group_starts, map_sorted_groups
 from climgrid.operators.triangulation import delaunay_interpolate, edge_components
@@ -102,6 +104,17 @@ def test_filling_keeps_valid_cells_and_stays_in_range(spark):
             assert field.min() <= after[cell] <= field.max()
 
 
+def test_holes_of_a_large_table_are_filled_by_more_tasks(spark, monkeypatch):
+    df = build(spark, [(2, 3), (1, 8), (2, 8)], days=range(1, 41))
+    fills = G.fill_holes(df, variables=["tas"]).localCheckpoint()
+    few = G.apply_fills(df, fills, variables=["tas"])
+    monkeypatch.setattr(session, "SORTED_ROWS", 100)  # 6000 rows: 60 tasks
+    many = G.apply_fills(df, fills, variables=["tas"])
+    assert sorted(many.collect()) == sorted(few.collect())
+    holes = (F.col("i") == 2) & (F.col("j") == 3) | (F.col("j") == 8) & F.col("i").isin(1, 2)
+    assert many.where(holes).select(F.spark_partition_id()).distinct().count() > 8
+
+
 def bfs_components(cells):
     cells = set(cells)
     label, k = {}, 0

@@ -4,6 +4,7 @@ import zipfile
 from pyspark import SparkFiles
 from pyspark.sql import functions as F
 
+from climgrid import session
 from climgrid.plans.clean import stage_current
 from climgrid.schemas import DAILY_GRID
 from climgrid.session import ship_package, stage, unstage
@@ -49,3 +50,17 @@ def test_tasks_that_sort_get_small_shares_of_a_large_table(spark, tmp_path):
     finally:
         spark.conf.unset(cost)
     assert tasks == 12 and spark.conf.get(split) == before
+
+
+def test_a_larger_table_is_sorted_by_more_tasks_after_its_shuffle(spark, tmp_path, monkeypatch):
+    days = spark.range(1000).select(*[(F.col("id") if f.name == "day" else F.lit(None)).cast(f.dataType).alias(f.name) for f in DAILY_GRID])
+    days.write.parquet(f"{tmp_path}/grid")
+    monkeypatch.setattr(session, "SORTED_ROWS", 20)
+    merging, tasks = "spark.sql.adaptive.coalescePartitions.enabled", spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set(merging, "false")  # would merge the parts of so few rows
+    try:
+        current = stage_current(spark.read.schema(DAILY_GRID).parquet(f"{tmp_path}/grid"))
+    finally:
+        spark.conf.set(merging, "true")
+    assert current.count() == 1000 and len(current.inputFiles()) == 50
+    assert spark.conf.get("spark.sql.shuffle.partitions") == tasks
