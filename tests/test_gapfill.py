@@ -115,6 +115,15 @@ def test_holes_of_a_large_table_are_filled_by_more_tasks(spark, monkeypatch):
     assert many.where(holes).select(F.spark_partition_id()).distinct().count() > 8
 
 
+def test_holes_are_filled_a_few_patches_at_a_time(spark):
+    df = build(spark, [(2, 3), (2, 13), (2, 14), (1, 20)], days=range(1, 101))
+    patches = G.label_patches(G.find_holes(df, variables=["tas"]))
+    packed = G.pack_patches(patches, G.patch_donors(G.patch_bounds(patches), df, variables=["tas"]))
+    [batch] = packed.join(G.mask_weights(packed), "mask").toArrow().combine_chunks().to_batches()
+    parts = [part.num_rows for part in G.filled_holes(iter([batch]), ["day", "variable"])]
+    assert batch.num_rows == 300 and sum(parts) == 400 and max(parts) <= 2 * G.FILLED_PATCHES
+
+
 def bfs_components(cells):
     cells = set(cells)
     label, k = {}, 0
