@@ -105,7 +105,7 @@ def test_filling_keeps_valid_cells_and_stays_in_range(spark):
 
 
 def test_holes_of_a_large_table_are_filled_by_more_tasks(spark, monkeypatch):
-    df = build(spark, [(2, 3), (1, 8), (2, 8)], days=range(1, 41))
+    df = session.stage(build(spark, [(2, 3), (1, 8), (2, 8)], days=range(1, 41)))
     fills = G.fill_holes(df, variables=["tas"]).localCheckpoint()
     few = G.apply_fills(df, fills, variables=["tas"])
     monkeypatch.setattr(session, "SORTED_ROWS", 100)  # 6000 rows: 60 tasks
