@@ -1,8 +1,8 @@
 """Area-conserving change of grid.
 
 A cell and the boxes of the target grid that it touches follow from its coordinates, so
-nothing is joined: each row gives its values to one or a few boxes, and sums are
-combined before the shuffle.
+nothing is joined. The cells of a map are brought together first, once each; only then does
+each row give its values to one or a few boxes.
 """
 
 from __future__ import annotations
@@ -12,6 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..session import shuffle_tasks
+
 
 @dataclass(frozen=True)
 class Grid:
@@ -55,10 +57,11 @@ def overlaps(grid: Grid, cell: float) -> Column:
 def regrid(cleaned: DataFrame, variables, keys, grid: Grid = Grid(), cell: float = 0.25) -> DataFrame:
     """Means of ``variables`` over the boxes of ``grid``, weighted by the area shared with each cell.
 
-    One row per ``keys`` and box that a cell touches. ``<variable>_share`` is the part of the box's area that
+    ``keys`` name one map, such as a scenario's day. One row per ``keys`` and box that a cell touches. ``<variable>_share`` is the part of the box's area that
     cells with a value cover. Cells are squares of ``cell`` degrees.
     """
-    parts = cleaned.select(*keys, *variables, F.inline(overlaps(grid, cell)))
+    cells = cleaned.select(*keys, "lat", "lon", *variables).repartition(shuffle_tasks(cleaned), *keys)
+    parts = cells.select(*keys, *variables, F.inline(overlaps(grid, cell)))
     covered = {v: F.coalesce(F.sum(F.when(F.col(v).isNotNull(), F.col("w"))), F.lit(0.0)) for v in variables}
     sums = parts.groupBy(*keys, "lat", "lon").agg(*[F.sum(F.col(v) * F.col("w")).alias(v) for v in variables],
                                                   *[covered[v].alias(f"{v}_share") for v in variables])

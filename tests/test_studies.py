@@ -153,6 +153,13 @@ def test_regridding_conserves_area_means(spark):
         G.Grid(lon=0.7)
 
 
+def test_regridding_shuffles_each_cell_once(spark):
+    cells = spark.createDataFrame([(1, 0.125, 0.125, 280.0)], "day int, lat double, lon double, tas double")
+    plan = G.regrid(cells, ["tas"], ["day"])._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
+    assert plan.index("Generate") < plan.index("Exchange")  # the plan is printed from its last step
+
+
 def test_analogues_equal_comparing_all_cells(spark, monkeypatch):
     monkeypatch.setattr(A, "LEAF_CELLS", 8)
     rng = np.random.default_rng(4)
