@@ -64,6 +64,13 @@ def test_warm_spells_against_the_past(spark):
     assert out[1990]["warm_days"] == 0
 
 
+def test_past_days_are_shuffled_once(spark):
+    past = grid(spark, [(1, 0.0, 0.0, 1.0, 0.0)])
+    plan = IM.warm_thresholds(past)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
+    assert plan.index("Generate") < plan.index("Exchange")  # the plan is printed from its last step
+
+
 def test_return_level(spark):
     values = [("a", 1.0), ("a", 3.0), ("a", 2.0), ("b", 5.0), ("c", 4.0), ("c", 4.0), ("d", None)]
     df = spark.createDataFrame(values, "k string, value double")
