@@ -64,3 +64,11 @@ def test_a_larger_table_is_sorted_by_more_tasks_after_its_shuffle(spark, tmp_pat
         spark.conf.set(merging, "true")
     assert current.count() == 1000 and len(current.inputFiles()) == 50
     assert spark.conf.get("spark.sql.shuffle.partitions") == tasks
+
+
+def test_a_task_reads_few_rows_however_small_they_are_stored(spark, tmp_path, monkeypatch):
+    days = spark.range(0, 1200, 1, 12).select(*[(F.col("id") if f.name == "day" else F.lit(None)).cast(f.dataType).alias(f.name) for f in DAILY_GRID])
+    days.write.parquet(f"{tmp_path}/grid")
+    monkeypatch.setattr(session, "READ_ROWS", 100, raising=False)
+    grid = spark.read.schema(DAILY_GRID).parquet(f"{tmp_path}/grid").withColumn("member", F.spark_partition_id().cast("string"))
+    assert stage_current(grid).select("member").distinct().count() == 12
